@@ -46,7 +46,7 @@ def with_time_chunks(
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     min_width: int = 1,
 ) -> DataFrame:
-    """Add ``_chunk`` (chunk number within the key) and ``_width`` (chunk width) columns.
+    """Add ``_chunk`` (chunk number within the key), ``_width`` and ``_chunk_end`` columns.
 
     The width table has one row per key.  It is checkpointed to the shared folder and counted;
     within ``BROADCAST_KEY_LIMIT`` keys it is broadcast, so the rows are never shuffled for the
@@ -59,7 +59,8 @@ def with_time_chunks(
         widths = F.broadcast(widths)
     joined = df.join(widths, on=key, how="inner")
     chunk = F.floor((F.col(time_col) - F.col("_t0")) / F.col("_width")).cast("long")
-    return joined.withColumn(CHUNK, chunk).drop("_t0")
+    chunk_end = F.col("_t0") + (F.col(CHUNK) + 1) * F.col("_width")
+    return joined.withColumn(CHUNK, chunk).withColumn("_chunk_end", chunk_end).drop("_t0")
 
 
 def tail_rows(chunked: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:

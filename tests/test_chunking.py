@@ -69,3 +69,13 @@ def test_fixture_two_planes(spark):
         # The frame of five has dropped the 9.84 error by time 10009.
         assert round(out["00000017"].nav_Mean_Error_5_samples, 6) == 8.874120
         assert round(out["00000019"].nav_total_error, 6) == 20.814658
+
+
+def test_average_speed_small_chunks_equal_whole_planes(spark):
+    from flightlens.operators import speed
+
+    events = tables.flight_events(spark, data_dir("odd"))
+    cols = ["id", "planeCode", "time", "avgSpeed10Min", "avgSpeedHour"]
+    want = normalise(speed.average_speed(events).select(*cols).collect())
+    got = speed.average_speed(events, rows_per_chunk=3).select(*cols).collect()
+    assert normalise(got) == want
