@@ -1,42 +1,61 @@
-"""Split each plane's timeline into chunks so that one busy plane never lands in one task.
+"""Split a busy plane's timeline into chunks so that one plane never lands in one task.
 
 Per-plane ordered work (predecessors, trailing frames, running maxima) would otherwise be a
 window partitioned by plane alone, and a plane holding a third of all rows would be processed by
-a single task.  Instead every plane gets its own chunk width, chosen so that a chunk holds about
-``rows_per_chunk`` rows: ordinary planes keep one chunk, busy planes are cut into many.  Work is
-then partitioned by ``(planeCode, _chunk)``; callers add a few carry-in rows from the preceding
-chunk to each chunk, in the same shuffle, so results equal the unsplit computation.
+a single task.  A first, cheap aggregate finds the *hot* planes: those with more than
+``rows_per_chunk`` rows.  Each hot plane gets a chunk width giving about ``rows_per_chunk`` rows
+per chunk; every other plane stays one chunk.  Work is then partitioned by
+``(planeCode, _chunk)``, and callers add a few carry-in rows from the preceding chunk to each
+chunk of a hot plane, in the same shuffle, so results equal the unsplit computation.
+
+There are at most ``total rows / rows_per_chunk`` hot planes, so their widths form a small table
+that is broadcast.  When no plane is hot, nothing is joined and no carry-in rows are built.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from flightlens import session
+from pyspark.sql import types as T
 
 # Target rows per chunk of one plane; planes with fewer rows are never split.
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
-# Largest number of planes whose chunk widths are broadcast to the tasks (a few bytes each).
-BROADCAST_KEY_LIMIT = 4_000_000
+# Hot planes whose widths are collected and broadcast; beyond this they are joined by key.
+MAX_BROADCAST_HOT_KEYS = 100_000
 
 CHUNK = "_chunk"
 
 
-def chunk_widths(
-    df: DataFrame, key: str, time_col: str, rows_per_chunk: int, min_width: int = 1
+@dataclass
+class Chunked:
+    """Rows with ``_chunk`` (0 for planes kept whole), ``_width`` and ``_chunk_end``.
+
+    ``_width`` and ``_chunk_end`` are null for planes kept whole.  ``split`` tells whether any
+    plane was split, i.e. whether carry-in rows are needed at all.
+    """
+
+    rows: DataFrame
+    split: bool
+
+
+def hot_key_widths(
+    df: DataFrame, key: str, time_col: str, rows_per_chunk: int, min_width: int
 ) -> DataFrame:
-    """Per key: the chunk origin and a width giving about ``rows_per_chunk`` rows per chunk."""
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(time_col).alias("_t0"),
-        F.max(time_col).alias("_t1"),
+    """Per hot key: the chunk origin ``_t0`` and a ``_width`` of about ``rows_per_chunk`` rows."""
+    stats = (
+        df.groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(time_col).alias("_t0"),
+            F.max(time_col).alias("_t1"),
+        )
+        .where(F.col("_n") > rows_per_chunk)
     )
     width = F.ceil((F.col("_t1") - F.col("_t0") + 1) * (F.lit(float(rows_per_chunk)) / F.col("_n")))
-    return stats.select(
-        key, "_t0", F.greatest(F.lit(min_width), width).cast("long").alias("_width")
-    )
+    return stats.select(key, "_t0", F.greatest(F.lit(min_width), width).cast("long").alias("_width"))
 
 
 def with_time_chunks(
@@ -45,32 +64,52 @@ def with_time_chunks(
     time_col: str = "time",
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     min_width: int = 1,
-) -> DataFrame:
-    """Add ``_chunk`` (chunk number within the key), ``_width`` and ``_chunk_end`` columns.
-
-    The width table has one row per key.  It is checkpointed to the shared folder and counted;
-    within ``BROADCAST_KEY_LIMIT`` keys it is broadcast, so the rows are never shuffled for the
-    lookup.  Beyond that it is joined by key as an ordinary shuffled join.
-    """
+) -> Chunked:
+    """Assign chunks: hot keys are cut by time, all other keys form chunk 0."""
     spark = df.sparkSession
-    session.shared_root(spark)
-    widths = chunk_widths(df, key, time_col, rows_per_chunk, min_width).checkpoint(eager=True)
-    if widths.count() <= BROADCAST_KEY_LIMIT:
-        widths = F.broadcast(widths)
-    joined = df.join(widths, on=key, how="inner")
+    widths = hot_key_widths(df, key, time_col, rows_per_chunk, min_width)
+    hot = widths.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
+    if not hot:
+        rows = df.withColumns(
+            {
+                CHUNK: F.lit(0).cast("long"),
+                "_width": F.lit(None).cast("long"),
+                "_chunk_end": F.lit(None).cast("long"),
+            }
+        )
+        return Chunked(rows, split=False)
+    if len(hot) <= MAX_BROADCAST_HOT_KEYS:
+        key_type = df.schema[key].dataType
+        schema = T.StructType(
+            [
+                T.StructField(key, key_type),
+                T.StructField("_t0", T.LongType()),
+                T.StructField("_width", T.LongType()),
+            ]
+        )
+        widths = F.broadcast(spark.createDataFrame(hot, schema))
+    joined = df.join(widths, on=key, how="left")
     chunk = F.floor((F.col(time_col) - F.col("_t0")) / F.col("_width")).cast("long")
-    chunk_end = F.col("_t0") + (F.col(CHUNK) + 1) * F.col("_width")
-    return joined.withColumn(CHUNK, chunk).withColumn("_chunk_end", chunk_end).drop("_t0")
+    rows = joined.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("long")))
+    rows = rows.withColumn(
+        "_chunk_end", F.col("_t0") + (F.col(CHUNK) + 1) * F.col("_width")
+    ).drop("_t0")
+    return Chunked(rows, split=True)
 
 
 def tail_rows(chunked: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:
-    """The last ``k`` rows of every chunk (a per-group limit, applied before the shuffle)."""
+    """The last ``k`` rows of every chunk of a split key (a per-group limit before the shuffle)."""
     w = Window.partitionBy(key, CHUNK).orderBy(*[c.desc() for c in order])
-    return chunked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
+    return (
+        chunked.where(F.col("_width").isNotNull())
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") <= k)
+        .drop("_rn")
+    )
 
 
 def carry_in_rows(chunked: DataFrame, key: str, order: list[Column], k: int) -> DataFrame:
-    """For every chunk, copies of the ``k`` rows of the same key that precede the chunk.
+    """For every chunk of a split key, copies of the ``k`` rows that precede the chunk.
 
     Only chunk tails can precede a later chunk within ``k`` rows, so the work runs on at most
     ``k`` rows per chunk.  Each tail row is copied into every following chunk whose first tail

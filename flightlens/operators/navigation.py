@@ -73,13 +73,12 @@ def with_navigation_errors(
     already present in the input are replaced.  A plane's first event gets nulls.
     """
     order_cols = [F.col("time"), *[F.col(c) for c in order]]
-    chunked = chunking.with_time_chunks(valid, "planeCode", "time", rows_per_chunk).drop(
-        "_width", "_chunk_end"
-    )
-    carried = chunking.carry_in_rows(chunked, "planeCode", order_cols, LOOKBACK)
-    rows = chunked.withColumn("_carry", F.lit(False)).unionByName(
-        carried.withColumn("_carry", F.lit(True))
-    )
+    chunked = chunking.with_time_chunks(valid, "planeCode", "time", rows_per_chunk)
+    rows = chunked.rows.withColumn("_carry", F.lit(False))
+    if chunked.split:
+        carried = chunking.carry_in_rows(chunked.rows, "planeCode", order_cols, LOOKBACK)
+        rows = rows.unionByName(carried.withColumn("_carry", F.lit(True)))
+    rows = rows.drop("_width", "_chunk_end")
 
     w = Window.partitionBy("planeCode", chunking.CHUNK).orderBy(*order_cols)
 

@@ -35,16 +35,16 @@ def average_speed(
     """Add one trailing mean-speed column per entry of ``spans`` (name -> span in ms)."""
     spans = spans or {"avgSpeed10Min": TEN_MINUTES_MS, "avgSpeedHour": HOUR_MS}
     reach = max(spans.values())
-    rows = chunking.with_time_chunks(
+    chunked = chunking.with_time_chunks(
         speed_events(events), "planeCode", "time", rows_per_chunk, min_width=reach
     )
-    # Chunks are at least ``reach`` wide, so an event reaches back into one earlier chunk only.
-    carried = rows.where(F.col("time") > F.col("_chunk_end") - reach).withColumn(
-        chunking.CHUNK, F.col(chunking.CHUNK) + 1
-    )
-    both = rows.withColumn("_carry", F.lit(False)).unionByName(
-        carried.withColumn("_carry", F.lit(True))
-    )
+    both = chunked.rows.withColumn("_carry", F.lit(False))
+    if chunked.split:
+        # Chunks are at least ``reach`` wide, so an event reaches back into one earlier chunk.
+        carried = chunked.rows.where(F.col("time") > F.col("_chunk_end") - reach).withColumn(
+            chunking.CHUNK, F.col(chunking.CHUNK) + 1
+        )
+        both = both.unionByName(carried.withColumn("_carry", F.lit(True)))
     w = Window.partitionBy("planeCode", chunking.CHUNK).orderBy("time")
     means = {name: F.avg("_speed").over(w.rangeBetween(1 - span, 0)) for name, span in spans.items()}
     return (

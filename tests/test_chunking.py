@@ -79,3 +79,15 @@ def test_average_speed_small_chunks_equal_whole_planes(spark):
     want = normalise(speed.average_speed(events).select(*cols).collect())
     got = speed.average_speed(events, rows_per_chunk=3).select(*cols).collect()
     assert normalise(got) == want
+
+
+def test_late_messages_small_chunks_equal_whole_planes(spark):
+    from flightlens.operators import ingest
+    from flightlens.sources import messages
+
+    parsed = ingest.parse_events(
+        messages.read_capture(spark, data_dir("odd")), keep=("arrival_ts",)
+    )
+    want = normalise(ingest.late_nav_messages(parsed).collect())
+    got = ingest.late_nav_messages(parsed, rows_per_chunk=4).collect()
+    assert normalise(got) == want
