@@ -73,11 +73,18 @@ def parse_events(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     """
     known = F.array(*[F.lit(f) for f in EVENT_FIELDS])
     parsed = df.select(*keep, F.try_parse_json(value).alias("_v"))
-    keys = F.map_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
-    extracted = parsed.select(
+    # One cast pulls every field out of the object as a Variant of its own.
+    members = "struct<" + ",".join(f"`{f}`:variant" for f in EVENT_FIELDS) + ">"
+    split = parsed.select(
+        *keep,
+        F.map_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")).alias("_keys"),
+        F.try_variant_get(F.col("_v"), "$", members).alias("_m"),
+    )
+    keys = F.col("_keys")
+    extracted = split.select(
         *keep,
         (keys.isNotNull() & (F.size(F.array_except(keys, known)) == 0)).alias("_keys_ok"),
-        *[F.variant_get(F.col("_v"), f"$.{f}", "variant").alias(f"_f_{f}") for f in EVENT_FIELDS],
+        *[F.col(f"_m.{f}").alias(f"_f_{f}") for f in EVENT_FIELDS],
     )
     kinds = extracted.select(
         *keep,
