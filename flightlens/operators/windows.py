@@ -74,32 +74,25 @@ def sliding_window_max_error(
     """Every event stamped with its plane's worst total error in each window it belongs to.
 
     The maximum is written on every event of the window, earlier ones included; it is not a
-    trailing per-event maximum.  Each window's maximum is sent to the slots it covers, joined to
-    the events of that slot, and only then expanded to one row per event and window.
+    trailing per-event maximum.  Window maxima come from slot summaries; each window is listed
+    once per slot it covers and joined to the events of that slot, so events are shuffled once
+    and expand to one row per window only in the join output.
     """
     n = _windows_per_event(size, slide)
     windows = plane_window_max(errors, size, slide)
     first_slot = F.floor(F.col("window_start") / F.lit(slide)).cast("long")
-    per_slot = (
-        windows.select(
-            "planeCode",
-            F.explode(F.sequence(first_slot, first_slot + (n - 1))).alias("_slot"),
-            F.struct(
-                "window_start", "window_end", F.col("max_error").alias("nav_max_error_10sec")
-            ).alias("_w"),
-        )
-        .groupBy("planeCode", "_slot")
-        .agg(F.collect_list("_w").alias("_windows"))
-    )
-    stamped = errors.withColumn("_slot", slot_of("time", slide)).join(
-        per_slot, ["planeCode", "_slot"], "inner"
-    )
-    replaced = {"planeCode", "window_start", "window_end", "nav_max_error_10sec"}
-    return stamped.select(
+    per_slot = windows.select(
         "planeCode",
-        F.inline("_windows"),
-        *[c for c in errors.columns if c not in replaced],
+        F.explode(F.sequence(first_slot, first_slot + (n - 1))).alias("_slot"),
+        "window_start",
+        "window_end",
+        F.col("max_error").alias("nav_max_error_10sec"),
+    )
+    replaced = {"window_start", "window_end", "nav_max_error_10sec"}
+    events = errors.select(
+        *[c for c in errors.columns if c not in replaced], slot_of("time", slide).alias("_slot")
     )
+    return events.join(per_slot, ["planeCode", "_slot"], "inner").drop("_slot")
 
 
 def suppress_warmup(

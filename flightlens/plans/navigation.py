@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens import session
 from flightlens.operators import navigation as nav
 from flightlens.operators import summaries
 from flightlens.schema import EVENT_FIELDS
@@ -76,8 +77,13 @@ def top_error_planes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plane_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Per plane: last event, error samples, last five totals and per-axis histograms."""
-    return summaries.plane_state(_errors(spark, folder))
+    """Per plane: last event, error samples, last five totals and per-axis histograms.
+
+    The errors feed three aggregations, so they are written once and read back.
+    """
+    cols = ["planeCode", "time", "id", *nav.EVENT_TIEBREAK, "nav_error_x", "nav_error_y",
+            "nav_error_z", "nav_total_error"]
+    return summaries.plane_state(session.materialize(_errors(spark, folder).select(*cols)))
 
 
 def plane_tracks(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens import session
 from flightlens.operators import navigation as nav
 from flightlens.operators import speed, windows
 from flightlens.plans.navigation import NAVIGATION_ERRORS_SQL, VALID_NAV_SQL
@@ -50,9 +51,15 @@ def sliding_window_events(spark: SparkSession, folder: str) -> DataFrame:
     return windows.sliding_window_events(_errors(spark, folder))
 
 
+def _stamping_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors narrowed to what stamping needs, written once: stamping reads them twice."""
+    errors = _errors(spark, folder).select("planeCode", "id", "time", "nav_total_error")
+    return session.materialize(errors)
+
+
 def sliding_window_max_error(spark: SparkSession, folder: str) -> DataFrame:
     """Every NAV event stamped with its plane's worst total error in each of its 12 windows."""
-    return windows.sliding_window_max_error(_errors(spark, folder)).select(
+    return windows.sliding_window_max_error(_stamping_input(spark, folder)).select(
         "planeCode", "window_start", "window_end", "id", "time", "nav_total_error",
         "nav_max_error_10sec",
     )
@@ -64,8 +71,8 @@ def window_max_warmup(spark: SparkSession, folder: str) -> DataFrame:
     The origin is the earliest valid NAV time; windows ending less than 30 s after it keep a
     null maximum but are still emitted.
     """
-    errors = _errors(spark, folder)
-    origin = windows.earliest_time(nav.valid_nav_events(tables.flight_events(spark, folder)))
+    errors = _stamping_input(spark, folder)
+    origin = windows.earliest_time(errors)
     stamped = windows.sliding_window_max_error(errors)
     return windows.suppress_warmup(stamped, origin if origin is not None else 0).select(
         "planeCode", "window_start", "window_end", "id", "time", "nav_total_error",

@@ -58,3 +58,13 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     no earlier output is removed.
     """
     return f"{shared_root(spark)}/flightlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back (cuts lineage).
+
+    Used where one costly intermediate result feeds several branches of a plan, which Spark
+    would otherwise compute once per branch.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
