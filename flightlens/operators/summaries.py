@@ -172,3 +172,8 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
         .where(F.col("n_rows") >= 2)
     )
+
+
+def preview(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows by ``order``: a top-k, merged from per-task top-k lists."""
+    return df.orderBy(*order).limit(n)

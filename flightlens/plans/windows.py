@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlens import session
 from flightlens.operators import navigation as nav
-from flightlens.operators import speed, windows
+from flightlens.operators import speed, summaries, windows
 from flightlens.plans.navigation import NAVIGATION_ERRORS_SQL, VALID_NAV_SQL
 from flightlens.sources import tables
 
@@ -39,10 +39,8 @@ def plane_window_max(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten plane-windows by (planeCode, window_start): the console preview."""
-    return (
-        windows.plane_window_max(_errors(spark, folder))
-        .orderBy("planeCode", "window_start")
-        .limit(10)
+    return summaries.preview(
+        windows.plane_window_max(_errors(spark, folder)), ["planeCode", "window_start"], 10
     )
 
 

@@ -104,3 +104,22 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
         F.max_by(F.struct(*values), F.col("batch")).alias("_row")
     )
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def start_console_preview(
+    stream: DataFrame,
+    num_rows: int = 10,
+    output_mode: str = "append",
+    trigger: dict | None = None,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Print the first ``num_rows`` rows of every micro-batch to the console."""
+    writer = (
+        stream.writeStream.format("console")
+        .option("numRows", num_rows)
+        .option("truncate", False)
+        .outputMode(output_mode)
+    )
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()

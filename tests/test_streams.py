@@ -121,3 +121,12 @@ def test_late_event_pairs_with_last_processed(spark, tmp_path):
     assert got["0000003"].nav_error_x == 2.0  # paired with 0000002 at a time step of -1
     assert got["0000004"].nav_error_x == -3.0
     assert round(got["0000004"].nav_total_error, 6) == 5.196152
+
+
+def test_console_preview_runs(spark, tmp_path, capsys):
+    stream = io.table_stream(spark, data_dir("odd"), "flight_events", EVENT_SCHEMA)
+    query = io.start_console_preview(
+        stream.select("id", "planeCode", "time"), 3, checkpoint=str(tmp_path / "ck")
+    )
+    io.run(query)
+    assert query.lastProgress["numInputRows"] > 0
