@@ -148,7 +148,7 @@ SELECT id, planeCode, time,
 FROM s
 """
 
-# Exact distinct planes per window: the reference for the approximate report.
+# Exact distinct planes per window, against which the approximate report is tested.
 EXACT_DISTINCT_PLANES_PER_WINDOW_SQL = f"""
 SELECT (CAST(floor(time / 5000) AS BIGINT) - r.i) * 5000 AS window_start,
   count(DISTINCT planeCode) AS n_planes, count(*) AS n_rows

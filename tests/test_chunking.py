@@ -42,8 +42,9 @@ def test_small_chunks_equal_whole_planes(spark):
         assert normalise(got.select(*COLS).collect()) == want, rows_per_chunk
 
 
-def test_fixture_two_planes(spark):
-    """Two planes reporting out of order; errors are half-units and the frame drops old rows."""
+def test_two_planes_reporting_out_of_order(spark):
+    """Hand-made events of one plane reported out of order: half-unit errors, and the
+    frame of five drops old rows."""
     rows = [
         ("0000001", 10000, 1, 1, 1, 1, 1, 1), ("0000002", 10002, 2, 2, 2, 1, 1, 1),
         ("0000003", 10001, 3, 3, 3, 1, 1, 1), ("0000004", 10005, 4, 4, 4, 1, 1, 1),

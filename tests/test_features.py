@@ -28,7 +28,7 @@ def test_report_matches_sql(spark, scale, name, query, sql):
 STORE = "id string, feature string, value string, seq long"
 
 
-def test_feature_writes_fixture(spark):
+def test_feature_writes_small_case(spark):
     """Later writes win, null writes are ignored, lookups of unknown ids give null."""
     writes = spark.createDataFrame(
         [

@@ -32,7 +32,7 @@ def test_merge_in_arrival_halves_equals_one_pass(spark, tmp_path):
     assert normalise(again.collect()) == want
 
 
-def test_merge_of_late_fixture_events(spark):
+def test_merge_of_one_late_event(spark):
     cols = "topic string, kafka_partition int, kafka_offset long, id string, type string, " \
            "time long, planeCode long, nav_x long, nav_y long, nav_z long, v_x long, v_y long, " \
            "v_z long, nav_Error_disc double"
