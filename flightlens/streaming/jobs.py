@@ -125,22 +125,41 @@ def latest_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return versions.where(F.col("v") == newest).drop("v")
 
 
-def parsed_message_stream(capture: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct messages of a capture (or topic) stream, parsed into the event schema."""
-    messages = msgs.distinct_messages(msgs.from_capture(capture))
+def parsed_message_stream(
+    capture: DataFrame, keep: tuple[str, ...] = (), dedupe_within: str | None = None
+) -> DataFrame:
+    """Distinct messages of a capture (or topic) stream, parsed into the event schema.
+
+    By default every message coordinate seen is kept in state, so a copy arriving at any later
+    time is dropped.  ``dedupe_within`` (for example ``"1 hour"``) bounds that state instead: a
+    watermark on the arrival time, and copies are dropped while they arrive within that delay.
+    """
+    messages = msgs.from_capture(capture)
+    if dedupe_within:
+        messages = messages.withWatermark("arrival_ts", dedupe_within).dropDuplicatesWithinWatermark(
+            list(MESSAGE_KEY)
+        )
+    else:
+        messages = msgs.distinct_messages(messages)
     return ingest.parse_events(messages, keep=keep)
 
 
-def start_message_quality(capture: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_message_quality(
+    capture: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+    dedupe_within: str | None = None,
+) -> StreamingQuery:
     """Live per-partition counts of parsed, blanked and rejected messages."""
-    return io.start_changelog(
-        ingest.message_quality(parsed_message_stream(capture)), path, checkpoint, trigger
-    )
+    parsed = parsed_message_stream(capture, dedupe_within=dedupe_within)
+    return io.start_changelog(ingest.message_quality(parsed), path, checkpoint, trigger)
 
 
-def start_ingest(capture: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_ingest(
+    capture: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+    dedupe_within: str | None = None,
+) -> StreamingQuery:
     """Append every distinct message, parsed or blank, with its coordinates to the event table."""
-    return io.start_append(parsed_message_stream(capture), path, checkpoint, trigger)
+    parsed = parsed_message_stream(capture, dedupe_within=dedupe_within)
+    return io.start_append(parsed, path, checkpoint, trigger)
 
 
 def start_nearest_plane(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -168,15 +187,16 @@ class NavErrorPipeline:
        first ten window rows are logged as a preview.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, dedupe_within: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.dedupe_within = dedupe_within
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def start_events(self, capture: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        parsed = parsed_message_stream(capture)
+        parsed = parsed_message_stream(capture, dedupe_within=self.dedupe_within)
         missing = F.lit(False)
         for c in nav.MOTION_FIELDS:
             missing = missing | F.col(c).isNull()

@@ -130,3 +130,17 @@ def test_console_preview_runs(spark, tmp_path, capsys):
     )
     io.run(query)
     assert query.lastProgress["numInputRows"] > 0
+
+
+def test_bounded_dedupe_drops_capture_copies(spark, tmp_path):
+    folder = data_dir("odd")
+    schema = spark.read.parquet(os.path.join(folder, "flight_messages.parquet")).schema
+    capture = io.table_stream(spark, folder, "flight_messages", schema)
+    out, ck = str(tmp_path / "events"), str(tmp_path / "ck")
+    io.run(jobs.start_ingest(capture, out, ck, dedupe_within="1 hour"))
+    got = spark.read.parquet(out)
+    assert got.count() == got.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).count()
+    distinct = spark.read.parquet(os.path.join(folder, "flight_messages.parquet")).dropDuplicates(
+        ["topic", "kafka_partition", "kafka_offset"]
+    )
+    assert got.count() == distinct.count()
