@@ -52,8 +52,8 @@ def feature_store_wide(spark: SparkSession, folder: str) -> DataFrame:
 def run_feature_upsert_job(store: DataFrame, writes: DataFrame, output_dir: str) -> dict[str, str]:
     """Write the upserted store and, beside it, the list of inserted and updated features."""
     paths = {"store": f"{output_dir}/store", "changes": f"{output_dir}/changes"}
-    features.upsert_features(store, writes).write.mode("overwrite").parquet(paths["store"])
-    features.feature_changes(store, writes).write.mode("overwrite").parquet(paths["changes"])
+    features.upsert_features(store, writes).write.parquet(paths["store"])
+    features.feature_changes(store, writes).write.parquet(paths["changes"])
     return paths
 
 

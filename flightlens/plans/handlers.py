@@ -44,7 +44,7 @@ def fan_out_handlers(spark: SparkSession, folder: str) -> DataFrame:
     counts = []
     for name, out in handlers.fan_out(events, registered).items():
         path = f"{root}/{name}"
-        out.write.mode("overwrite").parquet(path)
+        out.write.parquet(path)
         counts.append(
             spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(name).alias("handler"), "n_rows")

@@ -81,7 +81,7 @@ def run_nav_error_batch_job(messages: DataFrame, output_dir: str) -> dict[str, s
         "rejects": f"{output_dir}/rejects",
     }
     # Land the parsed NAV events once: parsing is the costly step and both outputs read them.
-    nav.nav_events(parsed).write.mode("overwrite").parquet(paths["nav_events"])
+    nav.nav_events(parsed).write.parquet(paths["nav_events"])
     events = messages.sparkSession.read.parquet(paths["nav_events"])
     missing = F.filter(
         F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in nav.MOTION_FIELDS]),
@@ -92,8 +92,8 @@ def run_nav_error_batch_job(messages: DataFrame, output_dir: str) -> dict[str, s
         .where(F.size(missing) > 0)
         .select(*MESSAGE_KEY, "id", "planeCode", "time", missing.alias("missing"))
     )
-    rejects.write.mode("overwrite").parquet(paths["rejects"])
-    enrich_messages(events).write.mode("overwrite").parquet(paths["enriched"])
+    rejects.write.parquet(paths["rejects"])
+    enrich_messages(events).write.parquet(paths["enriched"])
     return paths
 
 

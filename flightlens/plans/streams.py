@@ -126,7 +126,9 @@ def stream_nearest_plane(spark: SparkSession, folder: str) -> DataFrame:
     root = session.new_job_dir(spark, "stream_nearest_plane")
     stream = io.table_stream(spark, folder, EVENT_TABLE, EVENT_SCHEMA)
     io.run(jobs.start_nearest_plane(stream, f"{root}/nearest", f"{root}/_checkpoints/nearest"))
-    return spark.read.parquet(f"{root}/nearest").select("batch_id", "id", "nearestPlane", "distance")
+    return jobs.read_nearest_plane(spark, f"{root}/nearest").select(
+        "batch_id", "id", "nearestPlane", "distance"
+    )
 
 
 def run_nav_error_pipeline(spark: SparkSession, capture, root: str) -> jobs.NavErrorPipeline:

@@ -5,12 +5,14 @@
 * Append sinks to Parquet: the file sink logs committed files, so a downstream stream that reads
   the folder sees whole micro-batches only, and a restart neither loses nor repeats rows.
 * Changelog sinks for update-mode aggregates: every micro-batch writes the rows it changed into
-  ``batch=<id>``, overwriting that folder, so a replayed batch leaves the table unchanged.  The
-  current table is the latest row per key.
+  ``batch=<id>/attempt=<uuid>``.  Nothing is ever overwritten or removed; a batch replayed after
+  a failure writes an identical second attempt, and the current table (the latest row per key)
+  is the same with or without it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,13 +74,13 @@ def start_changelog(
     output_mode: str = "update",
     on_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Write the rows each micro-batch changes into ``<path>/batch=<id>``.
+    """Write the rows each micro-batch changes into ``<path>/batch=<id>/attempt=<uuid>``.
 
     ``on_batch`` runs after the batch's rows are written, with the batch rows and id.
     """
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        df.write.parquet(attempt_path(path, batch_id))
         if on_batch is not None:
             on_batch(df, batch_id)
 
@@ -90,6 +92,11 @@ def start_changelog(
     return _trigger(writer, trigger).start()
 
 
+def attempt_path(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id`` below ``path``."""
+    return f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` or ``once`` trigger to finish."""
     query.awaitTermination()
@@ -99,7 +106,7 @@ def run(query: StreamingQuery) -> StreamingQuery:
 def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The current table of a changelog: per key, the row of the latest batch."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
+    values = [c for c in log.columns if c not in keys and c not in ("batch", "attempt")]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("_row")
     )

@@ -9,7 +9,9 @@ start uses a new checkpoint folder (old ones are never removed).
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,25 +106,42 @@ def start_feature_upsert(
 ) -> StreamingQuery:
     """Apply a stream of feature writes to the store, writing the store after each batch.
 
-    Version ``v=0`` is the initial store; micro-batch ``b`` reads version ``b`` and writes
-    version ``b + 1``, so a replayed batch rewrites the same version with the same rows.
+    Version ``v=0`` is the initial store (written when ``store_dir`` has none yet); micro-batch
+    ``b`` reads version ``b`` and writes version ``b + 1`` as a new attempt folder.  A batch
+    replayed after a failure writes the same rows again; readers merge attempts by key, so the
+    store is unchanged.  Nothing is overwritten or removed.
     """
-    store.select(*features.STORE_COLUMNS).write.mode("overwrite").parquet(f"{store_dir}/v=0")
+    if not _has_version(spark, store_dir, 0):
+        store.select(*features.STORE_COLUMNS).write.parquet(f"{store_dir}/v=0/attempt=initial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = spark.read.parquet(f"{store_dir}/v={batch_id}")
+        current = _version(spark, store_dir, batch_id)
         merged = features.upsert_features(current, batch)
-        merged.write.mode("overwrite").parquet(f"{store_dir}/v={batch_id + 1}")
+        merged.write.parquet(f"{store_dir}/v={batch_id + 1}/attempt={uuid.uuid4().hex}")
 
     writer = writes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or io.AVAILABLE_NOW)).start()
 
 
+def _has_version(spark: SparkSession, store_dir: str, v: int) -> bool:
+    try:
+        spark.read.parquet(f"{store_dir}/v={v}").limit(1).collect()
+    except AnalysisException:
+        return False
+    return True
+
+
+def _version(spark: SparkSession, store_dir: str, v: int) -> DataFrame:
+    """One store version; repeated attempts hold the same rows and collapse per key."""
+    rows = spark.read.parquet(f"{store_dir}/v={v}")
+    return rows.dropDuplicates(["id", "feature"]).select(*features.STORE_COLUMNS)
+
+
 def latest_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The newest version of a store written by ``start_feature_upsert``."""
     versions = spark.read.parquet(store_dir)
     newest = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == newest).drop("v")
+    return _version(spark, store_dir, newest)
 
 
 def parsed_message_stream(
@@ -163,17 +182,25 @@ def start_ingest(
 
 
 def start_nearest_plane(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Nearest other plane per event id, searched within each micro-batch."""
+    """Nearest other plane per event id, searched within each micro-batch.
+
+    Read the result with ``read_nearest_plane``, which collapses replayed attempts.
+    """
 
     def search(batch: DataFrame, batch_id: int) -> None:
-        proximity.nearest_plane(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/batch={batch_id}")
+        found = proximity.nearest_plane(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        found.write.parquet(io.attempt_path(path, batch_id))
 
     writer = events.writeStream.foreachBatch(search).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or io.AVAILABLE_NOW)).start()
 
 
+def read_nearest_plane(spark: SparkSession, path: str) -> DataFrame:
+    """Per micro-batch and event id, the nearest plane found (one row even after replays)."""
+    found = spark.read.parquet(path).drop("batch", "attempt")
+    return found.dropDuplicates(["batch_id", "id"])
+
+
 class NavErrorPipeline:
     """The continuous job: topic -> events -> per-plane errors -> windows, with snapshots.
 
@@ -220,7 +247,7 @@ class NavErrorPipeline:
         fields = (*MESSAGE_KEY, "id", "time", "nav_total_error", "nav_Mean_Error_5_samples")
 
         def after_batch(batch: DataFrame, batch_id: int) -> None:
-            self.snapshot().write.mode("overwrite").parquet(f"{self.path('snapshots')}/batch={batch_id}")
+            self.snapshot().write.parquet(io.attempt_path(self.path("snapshots"), batch_id))
             preview = batch.select("planeCode", "window_start", "nav_max_error_10sec")
             for row in preview.orderBy("planeCode", "window_start").limit(10).collect():
                 log.info("window %s", row.asDict())

@@ -144,3 +144,24 @@ def test_bounded_dedupe_drops_capture_copies(spark, tmp_path):
         ["topic", "kafka_partition", "kafka_offset"]
     )
     assert got.count() == distinct.count()
+
+
+def test_feature_upsert_stream_resumes_without_double_applying(spark, tmp_path):
+    from flightlens.operators import features
+    from flightlens.sources import tables
+
+    folder = data_dir("odd")
+    writes = tables.feature_writes(spark, folder)
+    schema = writes.schema
+    landing = str(tmp_path / "writes")
+    store_dir, ck = str(tmp_path / "store"), str(tmp_path / "ck")
+    store = tables.feature_store(spark, folder)
+    # Writes arrive in two files, newest first, with a restart in between.
+    half = writes.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
+    for i, cond in enumerate([F.col("seq") > half, F.col("seq") <= half]):
+        writes.where(cond).coalesce(1).write.mode("append").parquet(landing)
+        stream = io.folder_stream(spark, landing, schema).select("id", "feature", "value", "seq")
+        io.run(jobs.start_feature_upsert(spark, store, stream, store_dir, ck))
+    got = jobs.latest_store(spark, store_dir).collect()
+    want = features.upsert_features(store, writes).collect()
+    assert normalise(got) == normalise(want)
