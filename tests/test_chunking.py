@@ -78,8 +78,10 @@ def test_average_speed_small_chunks_equal_whole_planes(spark):
     events = tables.flight_events(spark, data_dir("odd"))
     cols = ["id", "planeCode", "time", "avgSpeed10Min", "avgSpeedHour"]
     want = normalise(speed.average_speed(events).select(*cols).collect())
-    got = speed.average_speed(events, rows_per_chunk=3).select(*cols).collect()
-    assert normalise(got) == want
+    # 1 and 3 split every plane; 40 and 150 split only the busy ones.
+    for rows_per_chunk in (1, 3, 40, 150):
+        got = speed.average_speed(events, rows_per_chunk=rows_per_chunk).select(*cols).collect()
+        assert normalise(got) == want, rows_per_chunk
 
 
 def test_late_messages_small_chunks_equal_whole_planes(spark):
