@@ -8,7 +8,6 @@ of it beside it (``*_SQL``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightlens import session
 from flightlens.operators import navigation as nav
