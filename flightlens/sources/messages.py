@@ -62,3 +62,20 @@ def read_capture(spark: SparkSession, folder: str) -> DataFrame:
     """The landed topic capture as distinct message rows."""
     capture = spark.read.parquet(f"{folder.rstrip('/')}/flight_messages.parquet")
     return distinct_messages(from_capture(capture))
+
+
+def read_json_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Files of one JSON message per line as message rows (empty lines are messages too).
+
+    ``topic`` is the file the line came from, ``kafka_partition`` is 0 and ``kafka_offset`` is a
+    unique increasing number; ``key`` is null.  On a stream, new files are picked up as they land.
+    """
+    lines = spark.readStream.text(path) if streaming else spark.read.text(path)
+    return lines.select(
+        F.input_file_name().alias("topic"),
+        F.lit(0).alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("kafka_offset"),
+        F.current_timestamp().alias("arrival_ts"),
+        F.lit(None).cast("string").alias("key"),
+        F.col("value"),
+    )
