@@ -48,7 +48,13 @@ def plane_window_max(
     errors: DataFrame, size: int = WINDOW_MS, slide: int = SLIDE_MS
 ) -> DataFrame:
     """Per plane and window holding an event: event count and worst total error."""
-    slots = slot_summaries(errors, slide)
+    return windows_from_slots(slot_summaries(errors, slide), size, slide)
+
+
+def windows_from_slots(
+    slots: DataFrame, size: int = WINDOW_MS, slide: int = SLIDE_MS
+) -> DataFrame:
+    """Window counts and maxima merged from slot summaries ``(planeCode, _slot, _n, _max)``."""
     return (
         slots.select(
             "planeCode",

@@ -8,11 +8,9 @@ live below the session's shared checkpoint folder; a new run starts in a new fol
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightlens import session
 from flightlens.operators import navigation as nav
-from flightlens.operators import windows
 from flightlens.plans.ingest import NAV_ERROR_BATCH_JOB_SQL
 from flightlens.plans.navigation import PLANE_STATE_SQL
 from flightlens.schema import EVENT_SCHEMA, FEATURE_WRITE_SCHEMA, MESSAGE_KEY
@@ -66,20 +64,16 @@ def stream_plane_window_max(spark: SparkSession, folder: str) -> DataFrame:
     """Per-plane, per-window counts and worst totals kept current from the enriched stream."""
     root, _, schema = _errors(spark, folder)
     enriched = io.folder_stream(spark, f"{root}/enriched", schema)
-    io.run(jobs.start_plane_window_max(enriched, f"{root}/windows", f"{root}/_checkpoints/windows"))
-    current = io.read_changelog(spark, f"{root}/windows", ["planeCode", "window_start"])
-    return current.select(
-        "planeCode", "window_start", (F.col("window_start") + windows.WINDOW_MS).alias("window_end"),
-        "n_events", "max_error",
-    )
+    io.run(jobs.start_slot_summaries(enriched, f"{root}/slots", f"{root}/_checkpoints/slots", fields=None))
+    return jobs.current_windows(spark, f"{root}/slots")
 
 
 def stream_sliding_window_max(spark: SparkSession, folder: str) -> DataFrame:
     """Window-maximum stamping kept current from the enriched stream."""
     root, _, schema = _errors(spark, folder)
     enriched = io.folder_stream(spark, f"{root}/enriched", schema)
-    io.run(jobs.start_window_events(enriched, f"{root}/windows", f"{root}/_checkpoints/windows"))
-    return jobs.stamped_windows(spark, f"{root}/windows").select(
+    io.run(jobs.start_slot_summaries(enriched, f"{root}/slots", f"{root}/_checkpoints/slots"))
+    return jobs.current_window_events(spark, f"{root}/slots").select(
         "planeCode", "window_start", "window_end", "id", "time", "nav_total_error",
         "nav_max_error_10sec",
     )

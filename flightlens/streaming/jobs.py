@@ -43,10 +43,41 @@ def start_navigation_errors(
     return io.start_append(state.navigation_errors_stream(valid, **kwargs), path, checkpoint, trigger)
 
 
-def windowed(enriched: DataFrame, size: int = windows.WINDOW_MS, slide: int = windows.SLIDE_MS) -> DataFrame:
-    """Each enriched row once per sliding window holding its time (``window_start`` added)."""
-    starts = windows.window_starts_of_slot(windows.slot_of("time", slide), size, slide)
-    return enriched.withColumn("window_start", F.explode(starts))
+def start_slot_summaries(
+    enriched: DataFrame,
+    path: str,
+    checkpoint: str,
+    fields: tuple[str, ...] | None = ("id", "time", "nav_total_error"),
+    trigger: dict | None = None,
+    on_batch=None,
+    slide: int = windows.SLIDE_MS,
+) -> StreamingQuery:
+    """Keep per plane and 5-second slot the event count, worst total and (with ``fields``) the
+    events, current in an update-mode changelog.
+
+    State is one row per plane and slot, not one per window: every event of a slot belongs to the
+    same windows, so window results are derived from the current slots when read
+    (``current_windows`` / ``current_window_events``).  Late rows update their slot, and so every
+    window that holds it.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n"), F.max("nav_total_error").alias("_max")]
+    if fields:
+        aggs.append(F.collect_list(F.struct(*fields)).alias("events"))
+    slots = enriched.groupBy("planeCode", windows.slot_of("time", slide).alias("_slot")).agg(*aggs)
+    return io.start_changelog(slots, path, checkpoint, trigger, on_batch=on_batch)
+
+
+def current_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Per plane and window: event count and worst total, from the current slot changelog."""
+    slots = io.read_changelog(spark, path, ["planeCode", "_slot"])
+    return windows.windows_from_slots(slots.select("planeCode", "_slot", "_n", "_max"))
+
+
+def current_window_events(spark: SparkSession, path: str) -> DataFrame:
+    """Every event of the current slot changelog stamped with each of its windows' maximum."""
+    slots = io.read_changelog(spark, path, ["planeCode", "_slot"])
+    events = slots.select("planeCode", F.inline("events"))
+    return windows.sliding_window_max_error(events)
 
 
 def start_error_histogram(enriched: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -57,42 +88,6 @@ def start_error_histogram(enriched: DataFrame, path: str, checkpoint: str, trigg
     return io.start_changelog(counts, path, checkpoint, trigger)
 
 
-def start_plane_window_max(enriched: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-plane, per-window event counts and worst totals current; late rows update."""
-    agg = windowed(enriched).groupBy("planeCode", "window_start").agg(
-        F.count(F.lit(1)).alias("n_events"), F.max("nav_total_error").alias("max_error")
-    )
-    return io.start_changelog(agg, path, checkpoint, trigger)
-
-
-def start_window_events(
-    enriched: DataFrame,
-    path: str,
-    checkpoint: str,
-    fields: tuple[str, ...] = ("id", "time", "nav_total_error"),
-    trigger: dict | None = None,
-    on_batch=None,
-) -> StreamingQuery:
-    """Keep each plane-window's maximum total and its events current (update-mode changelog)."""
-    agg = windowed(enriched).groupBy("planeCode", "window_start").agg(
-        F.max("nav_total_error").alias("nav_max_error_10sec"),
-        F.collect_list(F.struct(*fields)).alias("events"),
-    )
-    return io.start_changelog(agg, path, checkpoint, trigger, on_batch=on_batch)
-
-
-def stamped_windows(spark: SparkSession, path: str, size: int = windows.WINDOW_MS) -> DataFrame:
-    """The current window changelog as one row per event and window, with the maximum."""
-    current = io.read_changelog(spark, path, ["planeCode", "window_start"])
-    return current.select(
-        "planeCode",
-        "window_start",
-        (F.col("window_start") + size).alias("window_end"),
-        F.inline("events"),
-        "nav_max_error_10sec",
-    )
-
-
 def start_average_speed(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append trailing 10-minute and one-hour mean speeds of a stream of events."""
     rows = speed_events(events).drop("_speed")
@@ -248,11 +243,11 @@ class NavErrorPipeline:
 
         def after_batch(batch: DataFrame, batch_id: int) -> None:
             self.snapshot().write.parquet(io.attempt_path(self.path("snapshots"), batch_id))
-            preview = batch.select("planeCode", "window_start", "nav_max_error_10sec")
+            preview = current_windows(self.spark, self.path("windows"))
             for row in preview.orderBy("planeCode", "window_start").limit(10).collect():
                 log.info("window %s", row.asDict())
 
-        return start_window_events(
+        return start_slot_summaries(
             enriched, self.path("windows"), self.path("_checkpoints/windows"), fields=fields,
             trigger=trigger, on_batch=after_batch,
         )
@@ -267,5 +262,5 @@ class NavErrorPipeline:
         """
         if origin is None:
             origin = windows.earliest_time(self.spark.read.parquet(self.path("enriched")))
-        rows = stamped_windows(self.spark, self.path("windows"))
+        rows = current_window_events(self.spark, self.path("windows"))
         return windows.suppress_warmup(rows, origin if origin is not None else 0, warmup)

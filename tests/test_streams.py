@@ -165,3 +165,35 @@ def test_feature_upsert_stream_resumes_without_double_applying(spark, tmp_path):
     got = jobs.latest_store(spark, store_dir).collect()
     want = features.upsert_features(store, writes).collect()
     assert normalise(got) == normalise(want)
+
+
+def test_late_rows_update_their_windows(spark, tmp_path):
+    """Events of earlier time arriving in a later batch update every window that holds them."""
+    from flightlens.operators import windows
+
+    folder = data_dir("odd")
+    parts = _split_by_time(spark, folder, 2)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    enriched, ck = str(tmp_path / "enriched"), str(tmp_path / "ck")
+    slots, slots_ck = str(tmp_path / "slots"), str(tmp_path / "slots_ck")
+    schema = None
+    # The later half lands first, the earlier half second (late).
+    for i, part in enumerate(reversed(parts)):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(landing, f"{i}-{name}"))
+        events = io.folder_stream(spark, landing, EVENT_SCHEMA)
+        io.run(jobs.start_navigation_errors(nav.valid_nav_events(events), enriched, ck))
+        schema = schema or spark.read.parquet(enriched).schema
+        io.run(jobs.start_slot_summaries(io.folder_stream(spark, enriched, schema), slots, slots_ck))
+    got = jobs.current_windows(spark, slots).collect()
+    want = windows.plane_window_max(spark.read.parquet(enriched)).collect()
+    assert normalise(got) == normalise(want)
+    stamped = jobs.current_window_events(spark, slots).select(
+        "planeCode", "window_start", "id", "time", "nav_max_error_10sec"
+    )
+    batch = windows.sliding_window_max_error(spark.read.parquet(enriched)).select(
+        "planeCode", "window_start", "id", "time", "nav_max_error_10sec"
+    )
+    assert normalise(stamped.collect()) == normalise(batch.collect())
