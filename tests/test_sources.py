@@ -25,3 +25,19 @@ def test_json_lines_with_empty_lines(spark, tmp_path):
     assert errors["2"].nav_error_x == -1.0
     # A stationary plane reporting a velocity: each axis error is minus the time step.
     assert errors["8"].nav_error_x == -3.0
+
+
+def test_kafka_rows_decode_to_message_text(spark):
+    # Made-up rows shaped like Spark's Kafka source output.
+    raw = spark.createDataFrame(
+        [(b"222", b'{"type":"NAV","time":1}', "flight-events", 3, 17, None),
+         (None, None, "flight-events", 3, 18, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    rows = messages.from_kafka_rows(raw).collect()
+    assert [(r.topic, r.kafka_partition, r.kafka_offset, r.key, r.value) for r in rows] == [
+        ("flight-events", 3, 17, "222", '{"type":"NAV","time":1}'),
+        ("flight-events", 3, 18, None, None),
+    ]
+    events = ingest.with_blank_flag(ingest.parse_events(messages.from_kafka_rows(raw))).collect()
+    assert [e.blank for e in events] == [False, True]
