@@ -79,3 +79,34 @@ def read_json_lines(spark: SparkSession, path: str, streaming: bool = False) ->
         F.lit(None).cast("string").alias("key"),
         F.col("value"),
     )
+
+
+def read_messages(
+    spark: SparkSession,
+    format: str,
+    options: dict[str, str],
+    streaming: bool = False,
+    schema=None,
+) -> DataFrame:
+    """Messages ``(topic, kafka_partition, kafka_offset, arrival_ts, key, value)`` from a source.
+
+    ``format`` is ``"kafka"`` (options ``kafka.bootstrap.servers`` and ``subscribe``, plus any
+    other Kafka source option), ``"capture"`` (a landed capture in Parquet; option ``path``,
+    and ``schema`` when streaming) or ``"text"`` (JSON-lines files; option ``path``).
+    """
+    opts = dict(options)
+    if format == "kafka":
+        servers = opts.pop("kafka.bootstrap.servers")
+        topic = opts.pop("subscribe")
+        return read_kafka(spark, servers, topic, streaming=streaming, **opts)
+    if format == "capture":
+        path = opts.pop("path")
+        if streaming:
+            reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+            for k, v in opts.items():
+                reader = reader.option(k, v)
+            return from_capture(reader.parquet(path))
+        return distinct_messages(from_capture(spark.read.parquet(path)))
+    if format == "text":
+        return read_json_lines(spark, opts["path"], streaming=streaming)
+    raise ValueError(f"unknown message format {format!r}")

@@ -41,3 +41,15 @@ def test_kafka_rows_decode_to_message_text(spark):
     ]
     events = ingest.with_blank_flag(ingest.parse_events(messages.from_kafka_rows(raw))).collect()
     assert [e.blank for e in events] == [False, True]
+
+
+def test_read_messages_from_a_capture(spark):
+    import os
+
+    from tests.helpers import data_dir
+
+    path = os.path.join(data_dir("odd"), "flight_messages.parquet")
+    got = messages.read_messages(spark, "capture", {"path": path})
+    want = spark.read.parquet(path).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    assert got.count() == want.count()
+    assert got.columns == ["topic", "kafka_partition", "kafka_offset", "arrival_ts", "key", "value"]
