@@ -125,13 +125,18 @@ def wide_features(store: DataFrame) -> DataFrame:
     )
 
 
-def set_features(store: DataFrame, updates: DataFrame) -> DataFrame:
+def next_seq(store: DataFrame) -> int:
+    """One more than the largest sequence in the store (1 for an empty store)."""
+    return (store.agg(F.max("seq")).first()[0] or 0) + 1
+
+
+def set_features(store: DataFrame, updates: DataFrame, seq: int | None = None) -> DataFrame:
     """Set ``(id, feature, value)`` updates in the store, replacing stored values.
 
-    Returns ``(id, feature, value)``.  Updates win over stored rows whatever their sequence.
+    The updates are written with sequence ``seq`` (default: one more than the largest stored
+    sequence), so they win over every stored row and later writes still order after them.
+    Returns the store with ``(id, feature, value, seq)``.
     """
-    stored = store.select("id", "feature", "value", F.lit(0).alias("_rank"))
-    new = updates.where(F.col("value").isNotNull()).select(
-        "id", "feature", "value", F.lit(1).alias("_rank")
-    )
-    return _latest(stored.unionByName(new), "_rank").select("id", "feature", "value")
+    seq = next_seq(store) if seq is None else seq
+    writes = updates.select("id", "feature", "value", F.lit(seq).cast("long").alias("seq"))
+    return upsert_features(store, writes)

@@ -60,3 +60,18 @@ def test_upsert_is_idempotent_and_order_free(spark):
     want = normalise(once.collect())
     assert normalise(twice.collect()) == want
     assert normalise(shuffled.collect()) == want
+
+
+def test_set_features_replaces_values_and_keeps_other_rows(spark):
+    store = spark.createDataFrame(
+        [("a", "nearestPlane", "2", 10), ("a", "avgSpeedHour", "4.5", 11), ("b", "x", "1", 3)], STORE
+    )
+    updates = spark.createDataFrame([("a", "nearestPlane", "9"), ("c", "nearestPlane", "5")],
+                                    "id string, feature string, value string")
+    got = {(r.id, r.feature): (r.value, r.seq) for r in features.set_features(store, updates).collect()}
+    assert got == {
+        ("a", "nearestPlane"): ("9", 12),
+        ("a", "avgSpeedHour"): ("4.5", 11),
+        ("b", "x"): ("1", 3),
+        ("c", "nearestPlane"): ("5", 12),
+    }
