@@ -252,6 +252,27 @@ class NavErrorPipeline:
             trigger=trigger, on_batch=after_batch,
         )
 
+    def start_continuous(
+        self, capture: DataFrame, trigger: dict | None = None
+    ) -> list[StreamingQuery]:
+        """Start the three queries side by side (default: a micro-batch every 5 seconds).
+
+        Each downstream schema is taken from the upstream stream, so the queries can start
+        before any file has landed.
+        """
+        trigger = trigger or {"processingTime": "5 seconds"}
+        parsed = parsed_message_stream(capture, dedupe_within=self.dedupe_within)
+        nav_schema = nav.nav_events(parsed).withColumn("valid", F.lit(True)).schema
+        events = self.start_events(capture, trigger)
+        navs = io.folder_stream(self.spark, self.path("nav_events"), nav_schema)
+        carry = (*MESSAGE_KEY, "id", "planeCode", "time", "nav_Error_disc")
+        enriched_schema = state.navigation_errors_stream(
+            navs.where(F.col("valid")), carry=carry, order=MESSAGE_ORDER
+        ).schema
+        errors = self.start_errors(nav_schema, trigger)
+        windows_query = self.start_windows(enriched_schema, trigger)
+        return [events, errors, windows_query]
+
     def rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.path("nav_events")).where(~F.col("valid"))
 
