@@ -63,3 +63,20 @@ def test_parsing_rules(spark):
         if expected is not None:
             want.update(expected)
         assert row.asDict() == want, value
+
+
+def test_batch_job_quarantines_rejects_with_their_coordinates(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from flightlens.sources import messages
+
+    folder = data_dir("odd")
+    capture = spark.read.parquet(os.path.join(folder, "flight_messages.parquet"))
+    paths = plans.run_nav_error_batch_job(messages.from_capture(capture), str(tmp_path / "job"))
+    rejects = spark.read.parquet(paths["rejects"])
+    quality = plans.message_quality_report(spark, folder).agg(F.sum("n_nav_rejects")).first()[0]
+    assert rejects.count() == quality
+    assert rejects.where(F.size("missing") == 0).count() == 0
+    assert rejects.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).count() == quality
