@@ -125,23 +125,23 @@ def stream_nearest_plane(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_nav_error_pipeline(spark: SparkSession, capture, root: str) -> jobs.NavErrorPipeline:
+def run_nav_error_stream_job(spark: SparkSession, capture, root: str) -> jobs.NavErrorStreamJob:
     """Run the three queries of the continuous job once over what ``capture`` holds."""
-    pipeline = jobs.NavErrorPipeline(spark, root)
-    io.run(pipeline.start_events(capture))
-    nav_schema = spark.read.parquet(pipeline.path("nav_events")).schema
-    io.run(pipeline.start_errors(nav_schema))
-    enriched_schema = spark.read.parquet(pipeline.path("enriched")).schema
-    io.run(pipeline.start_windows(enriched_schema))
-    return pipeline
+    job = jobs.NavErrorStreamJob(spark, root)
+    io.run(job.start_events(capture))
+    nav_schema = spark.read.parquet(job.path("nav_events")).schema
+    io.run(job.start_errors(nav_schema))
+    enriched_schema = spark.read.parquet(job.path("enriched")).schema
+    io.run(job.start_windows(enriched_schema))
+    return job
 
 
 def nav_error_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The continuous job over the captured topic: window rows with warm-up-gated maxima."""
     root = session.new_job_dir(spark, "nav_error_stream_job")
     capture = io.table_stream(spark, folder, "flight_messages", _capture_schema(spark, folder))
-    pipeline = run_nav_error_pipeline(spark, capture, root)
-    return pipeline.stamped().select(
+    job = run_nav_error_stream_job(spark, capture, root)
+    return job.stamped().select(
         *MESSAGE_KEY, "id", "planeCode", "time", "window_start", "window_end",
         "nav_total_error", "nav_Mean_Error_5_samples", "nav_max_error_10sec",
     )

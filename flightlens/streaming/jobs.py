@@ -196,7 +196,7 @@ def read_nearest_plane(spark: SparkSession, path: str) -> DataFrame:
     return found.dropDuplicates(["batch_id", "id"])
 
 
-class NavErrorPipeline:
+class NavErrorStreamJob:
     """The continuous job: topic -> events -> per-plane errors -> windows, with snapshots.
 
     Three chained queries, each with its own checkpoint below ``root``:

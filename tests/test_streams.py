@@ -199,19 +199,19 @@ def test_late_rows_update_their_windows(spark, tmp_path):
     assert normalise(stamped.collect()) == normalise(batch.collect())
 
 
-def test_pipeline_queries_run_side_by_side(spark, tmp_path):
+def test_stream_job_queries_run_side_by_side(spark, tmp_path):
     folder = data_dir("odd")
     schema = spark.read.parquet(os.path.join(folder, "flight_messages.parquet")).schema
     capture = io.table_stream(spark, folder, "flight_messages", schema)
-    pipeline = jobs.NavErrorPipeline(spark, str(tmp_path / "job"))
-    queries = pipeline.start_continuous(capture, trigger={"processingTime": "1 second"})
+    job = jobs.NavErrorStreamJob(spark, str(tmp_path / "job"))
+    queries = job.start_continuous(capture, trigger={"processingTime": "1 second"})
     try:
         for q in queries:
             q.processAllAvailable()
     finally:
         for q in queries:
             q.stop()
-    got = pipeline.stamped().select("topic", "kafka_partition", "kafka_offset", "window_start",
+    got = job.stamped().select("topic", "kafka_partition", "kafka_offset", "window_start",
                                     "nav_max_error_10sec")
     want = streams.nav_error_stream_job(spark, folder).select(
         "topic", "kafka_partition", "kafka_offset", "window_start", "nav_max_error_10sec"
