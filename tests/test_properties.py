@@ -1,13 +1,16 @@
 """Laws the operators obey, on generated and on irregular inputs."""
 
+import json
 import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from flightlens.functions.parsing import parse_events
 from flightlens.operators import navigation as nav
 from flightlens.operators import proximity, summaries
+from flightlens.schema import DOUBLE_FIELDS, EVENT_FIELDS, EVENT_TYPES, LONG_FIELDS
 from flightlens.sources import tables
 from tests.helpers import data_dir, normalise
 
@@ -88,3 +91,46 @@ def test_bucketed_join_equals_all_pairs(spark, rows):
                 sq = sum((p - q) ** 2 for p, q in zip(a[3:], b[3:]))
                 want.append((a[0], b[0], math.isqrt(sq)))
     assert normalise([tuple(r) for r in got]) == normalise(want)
+
+
+INT64 = st.integers(-(2**63), 2**63 - 1)
+
+
+@st.composite
+def events_as_json(draw):
+    """A well-formed event object and the fields it should parse into."""
+    obj, want = {}, {f: None for f in EVENT_FIELDS}
+    want["id"] = ""
+    if draw(st.booleans()):
+        obj["id"] = want["id"] = draw(st.text(max_size=12))
+    choice = draw(st.sampled_from(["absent", "null", "name", "ordinal"]))
+    if choice == "null":
+        obj["type"] = None
+    elif choice == "name":
+        obj["type"] = want["type"] = draw(st.sampled_from(EVENT_TYPES))
+    elif choice == "ordinal":
+        i = draw(st.integers(0, 2))
+        obj["type"], want["type"] = i, EVENT_TYPES[i]
+    for f in LONG_FIELDS:
+        kind = draw(st.sampled_from(["absent", "null", "int", "text"]))
+        if kind == "null":
+            obj[f] = None
+        elif kind in ("int", "text"):
+            v = draw(INT64)
+            obj[f], want[f] = (v if kind == "int" else str(v)), v
+    for f in DOUBLE_FIELDS:
+        if draw(st.booleans()):
+            v = draw(st.floats(allow_nan=False, allow_infinity=False, width=64))
+            obj[f], want[f] = v, v
+    return json.dumps(obj, ensure_ascii=draw(st.booleans())), want
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(events_as_json(), min_size=1, max_size=40))
+def test_well_formed_events_round_trip(spark, cases):
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "n int, value string")
+    got = {r.n: r.asDict() for r in parse_events(df, "value", keep=("n",)).collect()}
+    for i, (text, want) in enumerate(cases):
+        row = dict(got[i])
+        row.pop("n")
+        assert row == want, text
