@@ -54,3 +54,16 @@ def test_scan_prunes_columns_and_pushes_the_type_filter(spark):
     plan = _executed_plan(df)
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,NAV)" in plan
     assert "nav_total_error" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_busy_plane_widths_are_broadcast(spark):
+    from flightlens.operators import navigation as nav
+    from flightlens.sources import tables
+
+    events = tables.flight_events(spark, data_dir("sf0.01"))
+    df = nav.navigation_errors(events, rows_per_chunk=50)
+    plan = _executed_plan(df)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+    # Tails are limited per chunk before their shuffle.
+    assert "WindowGroupLimit" in plan
