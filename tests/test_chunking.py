@@ -94,3 +94,14 @@ def test_late_messages_small_chunks_equal_whole_planes(spark):
     want = normalise(ingest.late_nav_messages(parsed).collect())
     got = ingest.late_nav_messages(parsed, rows_per_chunk=4).collect()
     assert normalise(got) == want
+
+
+def test_many_busy_planes_fall_back_to_a_shuffled_join(spark, monkeypatch):
+    from flightlens.operators import chunking
+
+    events = tables.flight_events(spark, data_dir("odd"))
+    valid = nav.valid_nav_events(events)
+    want = normalise(brute_force(valid).select(*COLS).collect())
+    monkeypatch.setattr(chunking, "MAX_BROADCAST_HOT_KEYS", 0)
+    got = nav.with_navigation_errors(valid, rows_per_chunk=7)
+    assert normalise(got.select(*COLS).collect()) == want
