@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.llm import (
     decontamination,
+    html_extraction,
     line_dedup,
     near_dedup,
     packing,
+    personal_data,
     quality_rules,
     sharding,
     token_counts,
@@ -86,3 +88,13 @@ def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     cleaned = line_dedup.without_repeated_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "n_removed")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extraction.extracted_pages(read_table(spark, folder, "pages"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where e-mail and IP addresses, card and phone numbers are in every document."""
+    return personal_data.personal_data(read_table(spark, folder, "documents"))
