@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from flightlens.plans import features, handlers, ingest, navigation, proximity, streams, windows
+from flightlens.plans import features, handlers, ingest, merge, navigation, proximity, streams, windows
 
-MODULES = (navigation, windows, ingest, proximity, features, handlers, streams)
+MODULES = (navigation, windows, ingest, merge, proximity, features, handlers, streams)
 
 
 def reports() -> dict[str, object]:

@@ -1,8 +1,7 @@
-"""Scenario for the enriched-table merge: split the captured topic by arrival time.
+"""Keep the enriched event table current as late messages land.
 
-The first half of the capture (by arrival) is enriched as the existing table; the second half,
-late events included, is merged in, and then merged again to show that a repeated merge changes
-nothing.  The library's ``merge_enriched`` does all the work on the resulting DataFrames.
+The captured topic is replayed in two parts by arrival time: the first makes the table, the second,
+late events included, is merged in, and then merged again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from flightlens.sources import messages
 ENRICHED_EVENTS_MERGE_SQL = NAV_ERROR_BATCH_JOB_SQL
 
 
-def enriched_events_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    parsed = ingest.parse_events(messages.read_capture(spark, sf_dir), keep=("arrival_ts",))
+def enriched_events_merge(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = ingest.parse_events(messages.read_capture(spark, folder), keep=("arrival_ts",))
     valid = nav.valid_nav_events(parsed)
     lo, hi = valid.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
     cut = lo + (hi - lo) / 2
