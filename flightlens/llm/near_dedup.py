@@ -16,9 +16,10 @@ from flightlens.llm.storage import rows_that_may_match, stored
 from flightlens.llm.text_hashing import Texts, chunks
 
 #: Bands of MinHash values a document is filed under, and the values in a band.  A pair of 0.85
-#: shares a band with a probability above 0.9999999, a pair of 0.8 with 0.99998.
-BANDS = 28
-ROWS = 5
+#: shares a band with a probability of 0.999997, a pair of 0.8 with 0.9994, a pair of 0.3 (two
+#: texts around one common passage) with 0.003.
+BANDS = 40
+ROWS = 8
 
 
 def near_duplicates(

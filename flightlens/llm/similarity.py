@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.llm import minhash
 from flightlens.llm.components import connected_components
 from flightlens.llm.storage import stored
 
+#: Where the first bands leave a bucket in several parts, its nodes are filed again under narrower
+#: bands: their number, the places of the signature to draw from, and how likely one band is to
+#: hold a pair that is just similar enough.
+NARROW_BANDS = 160
+NARROW_PLACES = 320
+NARROW_CHANCE = 0.06
+
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
-    """``bucket, node`` of the buckets with two nodes or more, from ``node, bands``."""
+    """``bucket, node, weight`` of the buckets with two nodes or more, from ``node, bands``.
+
+    ``weight`` is how many nodes share buckets with the node.  The text that a family of near
+    copies was made from is closer to each copy than they are to each other, so it has the most.
+    """
     entries = bands.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return stored(entries.join(shared.select("bucket"), "bucket"), "buckets")
+    entries = stored(entries.join(shared, "bucket"), "buckets")
+    weights = entries.groupBy("node").agg(F.sum("n").alias("weight"))
+    return stored(entries.drop("n").join(weights, "node"), "buckets")
 
 
 def similar_components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -22,47 +41,82 @@ def similar_components(buckets: DataFrame, sets: DataFrame, percent: int) -> Dat
     ``sets`` holds ``node, elements`` (distinct) for each node of ``buckets``.  Returns
     ``node, component`` for each node that has a link; the component is its smallest node.
 
-    Each bucket is searched as a star: its smallest node is compared with the others, which are
-    fewer pairs than nodes.  Where this leaves the others in one component, no further pair of the
-    bucket can matter.  Only the remaining buckets go on, without the nodes already compared, with
-    2, 4, 8, ... nodes as centres and only pairs from different components, until none is left.
-    So any similar pair that shares a bucket ends up in one component.
+    Each bucket is searched as a star: its node of most weight is compared with the others, which
+    are fewer pairs than nodes.  Where this leaves the others in one component, no further pair of
+    the bucket can matter.  The nodes of the remaining buckets are somewhat similar, but mostly not
+    enough; they are filed under narrower bands, which few but the pairs in question share, and
+    these buckets are searched with 1, 8, 64, ... nodes as centres, without the nodes already
+    compared and only for pairs from different components, until none is left.
     """
-    least = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
-    stars = buckets.join(least, "bucket").where("node <> a")
-    links = stored(_confirmed(stars.select("a", F.col("node").alias("b")), sets, percent), "links")
+    heaviest = buckets.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    stars = buckets.join(heaviest, "bucket").where("node <> centre.node")
+    links = stored(_confirmed(_pairs(stars, "centre.node"), sets, percent), "links")
     components = connected_components(links)
     rest = _unsettled(stars, components)
-    centres = 2
+    if rest.isEmpty():
+        return components
+    nodes = rest.select("node").distinct()
+    narrow = sets.join(nodes, "node", "left_semi").mapInArrow(
+        _narrow_bands(percent), "node long, bands array<long>"
+    )
+    rest, centres = _unsettled(shared_buckets(narrow), components), 1
     while not rest.isEmpty():
-        # The smallest component is mostly the bucket's large family: outsiders are centres first.
-        order = Window.partitionBy("bucket").orderBy(F.desc("component"), "node")
-        ranked = rest.withColumn("place", F.row_number().over(order))
+        # Nodes of a bucket's smaller components come first: each may link to the large one.
+        family = F.count("*").over(Window.partitionBy("bucket", "component"))
+        order = Window.partitionBy("bucket").orderBy("family", F.desc("weight"), "node")
+        ranked = rest.withColumn("family", family).withColumn("place", F.row_number().over(order))
         first = ranked.where(F.col("place") <= centres).select(
             "bucket",
-            F.col("node").alias("a"),
-            F.col("component").alias("of_a"),
-            F.col("place").alias("place_of_a"),
+            F.col("node").alias("centre"),
+            F.col("component").alias("of_centre"),
+            F.col("place").alias("place_of_centre"),
+        )
+        stars = ranked.join(first, "bucket").where(
+            "place > place_of_centre and component <> of_centre"
         )
-        pairs = ranked.join(first, "bucket").where("place > place_of_a and component <> of_a")
-        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-        found = stored(_confirmed(pairs, sets, percent), "links")
+        found = stored(_confirmed(_pairs(stars, "centre"), sets, percent), "links")
         if not found.isEmpty():
             links = links.unionByName(found)
             components = connected_components(links)
         rest = _unsettled(ranked.where(F.col("place") > centres), components)
-        centres *= 2
+        centres *= 8
     return components
 
 
+def _narrow_bands(percent: int) -> Callable:
+    rows = round(math.log(NARROW_CHANCE) / math.log(percent / 100)) if percent < 100 else 32
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):  # bounds the memory for signatures
+                part = batch.slice(start, 500)
+                sets = part["elements"]
+                lengths = np.append(0, np.cumsum([len(s) for s in sets]))
+                values = sets.flatten().to_numpy().view(np.uint64)
+                places = minhash.signatures(values, lengths, NARROW_PLACES)
+                keys = minhash.chosen_keys(places, NARROW_BANDS, rows)
+                offsets = np.arange(len(part) + 1, dtype=np.int32) * NARROW_BANDS
+                yield pa.RecordBatch.from_arrays(
+                    [part["node"], pa.ListArray.from_arrays(offsets, keys.ravel())],
+                    ["node", "bands"],
+                )
+
+    return file
+
+
+def _pairs(stars: DataFrame, centre: str) -> DataFrame:
+    pair = F.least(centre, "node").alias("a"), F.greatest(centre, "node").alias("b")
+    return stars.select(*pair).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs ``a, b`` whose sets are similar enough."""
+    """The pairs ``a, b`` whose sets are similar enough."""
     sized = sets.withColumn("n", F.size("elements"))
     left = sized.select(F.col("node").alias("a"), F.col("elements").alias("in_a"), F.col("n").alias("n_a"))
     right = sized.select(F.col("node").alias("b"), F.col("elements").alias("in_b"), F.col("n").alias("n_b"))
     shared = F.size(F.array_intersect("in_a", "in_b"))
     return (
-        pairs.distinct()
+        pairs
         .join(left, "a")
         .join(right, "b")
         # Sets of too different sizes cannot be similar enough.
@@ -74,9 +128,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _unsettled(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """``bucket, node, component`` of the buckets whose nodes are in several components."""
+    """``bucket, node, weight, component`` of the buckets whose nodes are in several components."""
     named = (
-        entries.select("bucket", "node")
+        entries.select("bucket", "node", "weight")
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
