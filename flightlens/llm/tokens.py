@@ -3,9 +3,21 @@
 from __future__ import annotations
 
 import struct
+import unicodedata
 
 #: Words whose tokens are remembered in a task, at most (about 100 MB).
 REMEMBERED_WORDS = 500_000
+#: ASCII marks that never belong to a word; an apostrophe may.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Letters whose lower case depends on their place or has several characters.
+_OWN_LOWER_CASE = frozenset("\u03a3\u0130")
+
+#: Byte-level vocabularies write each byte as a letter: printable ones as themselves, the others as
+#: the characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {
+    byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)
+}
 
 
 class WordCache(dict):
@@ -25,26 +37,41 @@ class WordCache(dict):
 
 
 class WordTokenizer:
-    """A ``tokenizers`` file whose tokens never cross white space and don't include it.
+    """A ``tokenizers`` file that lower-cases and keeps blanks, letters and punctuation apart.
 
-    Then the ids of a text are those of its parts between blanks, tabs and line breaks.
+    The ids of a text are then those of its parts between blanks, tabs and line breaks, and a word
+    has the ids of its lower-case letters, then those of the marks after it.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        if tokenizer.encode("a b", add_special_tokens=False).ids != [
-            *tokenizer.encode("a", add_special_tokens=False).ids,
-            *tokenizer.encode("b", add_special_tokens=False).ids,
-        ]:
-            raise ValueError(f"{path}: white space is part of its tokens")
 
-        def encode(word: str) -> bytes:
+        def plain(word: str) -> bytes:
             ids = tokenizer.encode(word, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        self._words = WordCache(encode)
+        self._plain, self._model = plain, tokenizer.model
+        self._words = WordCache(self._encoded)
+        if plain("A \u00e9t\u00e9?!") != b"".join(map(self._encoded, ("a", "\u00e9t\u00e9", "?!"))):
+            raise ValueError(f"{path}: not a lower-casing byte-level tokenizer of single words")
+
+    def _encoded(self, word: str) -> bytes:
+        if "<|" in word:  # may hold a special token
+            return self._plain(word)
+        stem = word.rstrip(_MARKS)
+        if stem and stem != word and stem[-1].isalpha():
+            return self._words[stem] + self._words[word[len(stem) :]]
+        if not word.isalpha() or _OWN_LOWER_CASE.intersection(word):
+            return self._plain(word)
+        low = word.lower()
+        if low != word:
+            return self._words[low]
+        if not low.isascii():
+            low = unicodedata.normalize("NFC", low).encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = [token.id for token in self._model.tokenize(low)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit numbers."""
