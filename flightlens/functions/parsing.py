@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from flightlens.schema import DOUBLE_FIELDS, EVENT_FIELDS, EVENT_TYPES, LONG_FIELDS
 
 _NUMBER_KINDS = ("BIGINT", "DOUBLE", "FLOAT")
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _field(fv: Column, kind: Column, name: str) -> tuple[Column, Column]:
@@ -72,7 +72,16 @@ def parse_events(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     extractions are each evaluated once per row.
     """
     known = F.array(*[F.lit(f) for f in EVENT_FIELDS])
-    parsed = df.select(*keep, F.try_parse_json(value).alias("_v"))
+    # The JSON parser stops after the first value.  Inside brackets, anything after it shows: as a
+    # second element or, if it closes the bracket itself, as text that doesn't fit into an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")))
+    alone = F.try_variant_get(F.col("_l"), "$[1]", "variant").isNull() & (
+        ~F.contains(F.col(value), F.lit("]")) | inside.isNotNull()
+    )
+    parsed = df.select(*keep, value, listed.alias("_l")).select(
+        *keep, F.when(alone, F.try_variant_get(F.col("_l"), "$[0]", "variant")).alias("_v")
+    )
     # One cast pulls every field out of the object as a Variant of its own.
     members = "struct<" + ",".join(f"`{f}`:variant" for f in EVENT_FIELDS) + ">"
     split = parsed.select(

@@ -8,8 +8,8 @@ per chunk; every other plane stays one chunk.  Work is then partitioned by
 ``(planeCode, _chunk)``, and callers add a few carry-in rows from the preceding chunk to each
 chunk of a hot plane, in the same shuffle, so results equal the unsplit computation.
 
-There are at most ``total rows / rows_per_chunk`` hot planes, so their widths form a small table
-that is broadcast.  When no plane is hot, nothing is joined and no carry-in rows are built.
+There are at most ``total rows / rows_per_chunk`` hot planes, so their widths form a small table,
+written once; adaptive execution picks the join.  When no plane is hot, nothing is joined and no carry-in rows are built.
 """
 
 from __future__ import annotations
@@ -18,14 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from flightlens.session import materialize
 
 # Target rows per chunk of one plane; planes with fewer rows are never split.
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
 
-# Hot planes whose widths are collected and broadcast; beyond this they are joined by key.
-MAX_BROADCAST_HOT_KEYS = 100_000
-
 CHUNK = "_chunk"
 
 
@@ -66,10 +64,8 @@ def with_time_chunks(
     min_width: int = 1,
 ) -> Chunked:
     """Assign chunks: hot keys are cut by time, all other keys form chunk 0."""
-    spark = df.sparkSession
-    widths = hot_key_widths(df, key, time_col, rows_per_chunk, min_width)
-    hot = widths.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
-    if not hot:
+    widths = materialize(hot_key_widths(df, key, time_col, rows_per_chunk, min_width))
+    if widths.isEmpty():
         rows = df.withColumns(
             {
                 CHUNK: F.lit(0).cast("long"),
@@ -78,16 +74,6 @@ def with_time_chunks(
             }
         )
         return Chunked(rows, split=False)
-    if len(hot) <= MAX_BROADCAST_HOT_KEYS:
-        key_type = df.schema[key].dataType
-        schema = T.StructType(
-            [
-                T.StructField(key, key_type),
-                T.StructField("_t0", T.LongType()),
-                T.StructField("_width", T.LongType()),
-            ]
-        )
-        widths = F.broadcast(spark.createDataFrame(hot, schema))
     joined = df.join(widths, on=key, how="left")
     chunk = F.floor((F.col(time_col) - F.col("_t0")) / F.col("_width")).cast("long")
     rows = joined.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("long")))

@@ -85,11 +85,18 @@ def with_navigation_errors(
     def prev(c: str) -> Column:
         return F.lag(c).over(w)
 
-    dt = F.col("time") - prev("time")
+    def minus(a: Column, b: Column) -> Column:
+        return F.coalesce(F.try_subtract(a, b).cast("double"), a.cast("double") - b.cast("double"))
+
+    dt = F.try_subtract("time", prev("time"))
     derived = {"prev_id": prev("id"), "prev_time": prev("time"), "dt": dt}
     for axis, pos, vel in zip(AXES, POSITION_FIELDS, VELOCITY_FIELDS):
-        moved = (F.col(pos) - prev(pos)).cast("double")
-        predicted = (dt * (F.col(vel) + prev(vel))).cast("double") / F.lit(2.0)
+        # Whole numbers as long as they fit in 64 bits; beyond that the same in doubles.
+        moved = minus(F.col(pos), prev(pos))
+        exact = F.try_multiply(dt, F.try_add(vel, prev(vel))).cast("double")
+        speeds = F.col(vel).cast("double") + prev(vel).cast("double")
+        rounded = minus(F.col("time"), prev("time")) * speeds
+        predicted = F.coalesce(exact, rounded) / F.lit(2.0)
         derived[f"nav_error_{axis}"] = moved - predicted
     rows = rows.withColumns(derived)
     total = F.sqrt(sum(F.col(f"nav_error_{a}") * F.col(f"nav_error_{a}") for a in AXES))

@@ -4,11 +4,9 @@ Speed is the length of the velocity vector.  For an event at time t the mean cov
 plane's events with time in (t - span, t], equal times included, for every event type that
 carries a velocity.
 
-Ordinary planes are one range window each.  Busy planes (more than ``rows_per_chunk`` rows) use
-running totals instead, so no task ever holds more than a chunk: per plane and time the count
-and speed sum are aggregated; running totals N(x) and S(x) over time are computed per time chunk,
-each chunk starting from one carry-in row with the totals of all earlier chunks; probe points at
-``t - span`` read N and S there; the mean is (S(t) - S(t - span)) / (N(t) - N(t - span)).
+A plane's timeline is cut into stretches of the longest span.  Each event is copied into its own
+stretch and the next, where it can still count, so no task holds more than two stretches of a
+plane, however busy it is, and every plane is treated alike.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.operators import chunking
 from flightlens.schema import VELOCITY_FIELDS
 
 TEN_MINUTES_MS = 600_000
@@ -32,90 +29,13 @@ def speed_events(events: DataFrame) -> DataFrame:
     return events.where(present).withColumn("_speed", speed)
 
 
-def _window_means(rows: DataFrame, spans: dict[str, int]) -> DataFrame:
-    w = Window.partitionBy("planeCode").orderBy("time")
-    means = {name: F.avg("_speed").over(w.rangeBetween(1 - span, 0)) for name, span in spans.items()}
-    return rows.withColumns(means)
-
-
-def _running_means(rows: DataFrame, spans: dict[str, int]) -> DataFrame:
-    """Means for busy planes from running totals; ``rows`` carry ``_t0`` and ``_width``."""
-    per_time = rows.groupBy("planeCode", "time", "_t0", "_width").agg(
-        F.count(F.lit(1)).cast("double").alias("_n"), F.sum("_speed").alias("_s")
-    )
-
-    def chunk_of(t):
-        return F.floor((t - F.col("_t0")) / F.col("_width")).cast("long")
-
-    data = per_time.select(
-        "planeCode", "time", "_t0", "_width", "_n", "_s",
-        F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_span"),
-        F.col("time").alias("_origin"),
-    )
-    probes = [
-        per_time.select(
-            "planeCode", (F.col("time") - span).alias("time"), "_t0", "_width",
-            F.lit(0.0).alias("_n"), F.lit(0.0).alias("_s"),
-            F.lit(2).alias("_kind"), F.lit(name).alias("_span"), F.col("time").alias("_origin"),
-        )
-        for name, span in spans.items()
-    ]
-    points = data
-    for p in probes:
-        points = points.unionByName(p)
-    points = points.withColumn(chunking.CHUNK, chunk_of(F.col("time")))
-
-    # Totals of all earlier chunks, for every chunk holding data or probes.
-    per_chunk = points.groupBy("planeCode", chunking.CHUNK).agg(
-        F.sum("_n").alias("_cn"), F.sum("_s").alias("_cs")
-    )
-    earlier = Window.partitionBy("planeCode").orderBy(chunking.CHUNK).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = per_chunk.select(
-        "planeCode", chunking.CHUNK,
-        F.coalesce(F.sum("_cn").over(earlier), F.lit(0.0)).alias("_n"),
-        F.coalesce(F.sum("_cs").over(earlier), F.lit(0.0)).alias("_s"),
-        F.lit(0).alias("_kind"),
-    )
-    allpoints = points.unionByName(carry, allowMissingColumns=True)
-    w = (
-        Window.partitionBy("planeCode", chunking.CHUNK)
-        .orderBy("_kind_first", "time", "_kind")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    totals = allpoints.withColumn("_kind_first", F.when(F.col("_kind") == 0, 0).otherwise(1))
-    totals = totals.withColumns({"_N": F.sum("_n").over(w), "_S": F.sum("_s").over(w)})
-    at_t = totals.where(F.col("_kind") == 1).select("planeCode", "time", "_N", "_S")
-    before = totals.where(F.col("_kind") == 2).groupBy(
-        "planeCode", F.col("_origin").alias("time")
-    ).pivot("_span", list(spans)).agg(F.first(F.struct("_N", "_S")))
-    joined = at_t.join(before, ["planeCode", "time"], "inner")
-    means = joined.select(
-        "planeCode", "time",
-        *[
-            ((F.col("_S") - F.col(f"`{name}`._S")) / (F.col("_N") - F.col(f"`{name}`._N"))).alias(name)
-            for name in spans
-        ],
-    )
-    return rows.join(means, ["planeCode", "time"], "inner")
-
-
-def average_speed(
-    events: DataFrame,
-    spans: dict[str, int] | None = None,
-    rows_per_chunk: int = chunking.DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
+def average_speed(events: DataFrame, spans: dict[str, int] | None = None) -> DataFrame:
     """Add one trailing mean-speed column per entry of ``spans`` (name -> span in ms)."""
     spans = spans or {"avgSpeed10Min": TEN_MINUTES_MS, "avgSpeedHour": HOUR_MS}
-    chunked = chunking.with_time_chunks(speed_events(events), "planeCode", "time", rows_per_chunk)
-    rows = chunked.rows
-    helper = ["_speed", "_width", "_chunk_end", chunking.CHUNK]
-    if not chunked.split:
-        return _window_means(rows, spans).drop(*helper)
-    whole = _window_means(rows.where(F.col("_width").isNull()), spans)
-    busy = rows.where(F.col("_width").isNotNull()).withColumn(
-        "_t0", F.col("_chunk_end") - (F.col(chunking.CHUNK) + 1) * F.col("_width")
-    )
-    split = _running_means(busy, spans).drop("_t0")
-    return whole.unionByName(split).drop(*helper)
+    stretch = F.floor(F.col("time") / max(spans.values())).cast("long")
+    copies = speed_events(events).withColumn(
+        "_stretch", F.explode(F.array(stretch, stretch + 1))
+    ).withColumn("_own", F.col("_stretch") == stretch)
+    w = Window.partitionBy("planeCode", "_stretch").orderBy("time")
+    means = {name: F.avg("_speed").over(w.rangeBetween(1 - span, 0)) for name, span in spans.items()}
+    return copies.withColumns(means).where("_own").drop("_speed", "_stretch", "_own")

@@ -139,40 +139,31 @@ def latest_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return _version(spark, store_dir, newest)
 
 
-def parsed_message_stream(
-    capture: DataFrame, keep: tuple[str, ...] = (), dedupe_within: str | None = None
-) -> DataFrame:
-    """Distinct messages of a capture (or topic) stream, parsed into the event schema.
-
-    By default every message coordinate seen is kept in state, so a copy arriving at any later
-    time is dropped.  ``dedupe_within`` (for example ``"1 hour"``) bounds that state instead: a
-    watermark on the arrival time, and copies are dropped while they arrive within that delay.
+def parsed_message_stream(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A stream of messages parsed into the event schema.
+
+    Takes message rows as ``read_kafka`` gives them, or the rows of a landed capture.  A live topic
+    delivers each message once.  A capture may have re-read some; every message coordinate seen
+    is kept in state, so a copy is dropped at any later time and no message ever is.
     """
-    messages = msgs.from_capture(capture)
-    if dedupe_within:
-        messages = messages.withWatermark("arrival_ts", dedupe_within).dropDuplicatesWithinWatermark(
-            list(MESSAGE_KEY)
-        )
-    else:
-        messages = msgs.distinct_messages(messages)
+    if "msg_value" in messages.columns:
+        messages = msgs.distinct_messages(msgs.from_capture(messages))
     return ingest.parse_events(messages, keep=keep)
 
 
 def start_message_quality(
     capture: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Live per-partition counts of parsed, blanked and rejected messages."""
-    parsed = parsed_message_stream(capture, dedupe_within=dedupe_within)
+    parsed = parsed_message_stream(capture)
     return io.start_changelog(ingest.message_quality(parsed), path, checkpoint, trigger)
 
 
 def start_ingest(
     capture: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Append every distinct message, parsed or blank, with its coordinates to the event table."""
-    parsed = parsed_message_stream(capture, dedupe_within=dedupe_within)
+    parsed = parsed_message_stream(capture)
     return io.start_append(parsed, path, checkpoint, trigger)
 
 
@@ -209,16 +200,15 @@ class NavErrorStreamJob:
        first ten window rows are logged as a preview.
     """
 
-    def __init__(self, spark: SparkSession, root: str, dedupe_within: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.dedupe_within = dedupe_within
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def start_events(self, capture: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        parsed = parsed_message_stream(capture, dedupe_within=self.dedupe_within)
+        parsed = parsed_message_stream(capture)
         missing = F.lit(False)
         for c in nav.MOTION_FIELDS:
             missing = missing | F.col(c).isNull()
@@ -261,7 +251,7 @@ class NavErrorStreamJob:
         before any file has landed.
         """
         trigger = trigger or {"processingTime": "5 seconds"}
-        parsed = parsed_message_stream(capture, dedupe_within=self.dedupe_within)
+        parsed = parsed_message_stream(capture)
         nav_schema = nav.nav_events(parsed).withColumn("valid", F.lit(True)).schema
         events = self.start_events(capture, trigger)
         navs = io.folder_stream(self.spark, self.path("nav_events"), nav_schema)

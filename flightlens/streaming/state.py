@@ -48,6 +48,11 @@ def _error_output_schema(stream: DataFrame, carry: tuple[str, ...]) -> T.StructT
     return T.StructType(fields + derived)
 
 
+def _exact(whole: np.ndarray, rounded: np.ndarray) -> np.ndarray:
+    """The 64-bit result where it did not overflow, else the same computed in doubles."""
+    return np.where(np.abs(rounded) < 2.0**62, whole.astype(np.float64), rounded)
+
+
 def _navigation_update(order: tuple[str, ...], carry: tuple[str, ...]):
     motion = (*POSITION_FIELDS, *VELOCITY_FIELDS)
 
@@ -76,8 +81,10 @@ def _navigation_update(order: tuple[str, ...], carry: tuple[str, ...]):
         out = pdf[list(carry)].copy()
         squares = np.zeros(n)
         for axis, pos, vel in zip(AXES, POSITION_FIELDS, VELOCITY_FIELDS):
-            moved = (cur[pos] - prev[pos]).astype(np.float64)
-            predicted = (dt * (cur[vel] + prev[vel])).astype(np.float64) / 2.0
+            a, b = cur[pos], prev[pos]
+            moved = _exact(a - b, a.astype(float) - b)
+            v, w = cur[vel], prev[vel]
+            predicted = _exact(dt * (v + w), (t.astype(float) - prev_t) * (v.astype(float) + w)) / 2.0
             err = np.where(paired, moved - predicted, np.nan)
             out[f"nav_error_{axis}"] = err
             squares = squares + err * err

@@ -42,46 +42,54 @@ def test_small_chunks_equal_whole_planes(spark):
         assert normalise(got.select(*COLS).collect()) == want, rows_per_chunk
 
 
-def test_two_planes_reporting_out_of_order(spark):
-    """Hand-made events of one plane reported out of order: half-unit errors, and the
-    frame of five drops old rows."""
-    rows = [
-        ("0000001", 10000, 1, 1, 1, 1, 1, 1), ("0000002", 10002, 2, 2, 2, 1, 1, 1),
-        ("0000003", 10001, 3, 3, 3, 1, 1, 1), ("0000004", 10005, 4, 4, 4, 1, 1, 1),
-        ("0000005", 10003, 5, 1, 1, 3, 3, 3), ("0000006", 10004, 1, 5, 1, 8, 4, 2),
-        ("00000013", 10006, 1, 5, 1, 8, 4, 2), ("00000014", 10007, 1, 1, 1, 1, 1, 1),
-        ("00000015", 10008, 2, 2, 2, 1, 1, 1), ("00000016", 10010, 9, 3, 3, 1, 1, 6),
-        ("00000017", 10009, 4, 4, 4, 1, 1, 1), ("00000018", 10011, 5, 1, 1, 3, 3, 3),
-        ("00000019", 10013, 1, 5, 5, 30, 4, 2), ("00000020", 10012, 1, 5, 10, 8, 4, 3),
-    ]
+def test_errors_follow_the_formula(spark):
+    """A curved track, listed out of order, against the formula applied row by row."""
+    times = [1_000 + 130 * k + 17 * (k % 4) for k in range(23)]
+    track = [(f"c{t}", t, t * t // 900, 5 * t - 40, 77, t // 450, 5, -(t % 3)) for t in times]
     df = spark.createDataFrame(
-        [(i, "NAV", t, 222, x, y, z, a, b, c) for i, t, x, y, z, a, b, c in rows],
+        [(i, "NAV", t, 88, *motion) for i, t, *motion in sorted(track, key=lambda r: r[1] % 7)],
         "id string, type string, time long, planeCode long, nav_x long, nav_y long, "
         "nav_z long, v_x long, v_y long, v_z long",
     )
+    want, totals = {track[0][0]: (None, None)}, []
+    for (_, t0, *before), (i, t1, *now) in zip(track, track[1:]):
+        errors = [
+            now[a] - before[a] - (t1 - t0) * (now[3 + a] + before[3 + a]) / 2 for a in range(3)
+        ]
+        totals.append(sum(e * e for e in errors) ** 0.5)
+        want[i] = (totals[-1], max(totals[-5:]))
     for rows_per_chunk in (2, 1000):
-        out = {
-            r.id: r
-            for r in nav.navigation_errors(df, rows_per_chunk=rows_per_chunk).collect()
-        }
-        assert out["0000001"].nav_total_error is None
-        assert (out["0000006"].nav_error_x, out["0000006"].nav_error_y) == (-9.5, 0.5)
-        assert round(out["0000004"].nav_Mean_Error_5_samples, 6) == 9.836158
-        # The frame of five has dropped the 9.84 error by time 10009.
-        assert round(out["00000017"].nav_Mean_Error_5_samples, 6) == 8.874120
-        assert round(out["00000019"].nav_total_error, 6) == 20.814658
-
-
-def test_average_speed_small_chunks_equal_whole_planes(spark):
+        got = nav.navigation_errors(df, rows_per_chunk=rows_per_chunk).collect()
+        rows = {r.id: (r.nav_total_error, r.nav_Mean_Error_5_samples) for r in got}
+        # The last five samples include the event itself, and the first event has no sample.
+        assert normalise([(k, *v) for k, v in rows.items()]) == normalise(
+            [(k, *v) for k, v in want.items()]
+        )
+
+
+def test_errors_beyond_64_bits(spark):
+    """One extreme message gives a large error instead of stopping the job."""
+    rows = [("a", 0, 0, 5), ("b", 10**10, 0, 10**10 - 5)]
+    df = spark.createDataFrame(
+        [(i, "NAV", t, 1, x, 0, 0, v, 0, 0) for i, t, x, v in rows],
+        "id string, type string, time long, planeCode long, nav_x long, nav_y long, "
+        "nav_z long, v_x long, v_y long, v_z long",
+    )
+    errors = {r.id: r.nav_error_x for r in nav.navigation_errors(df).collect()}
+    assert errors["b"] == -5e19
+
+
+def test_average_speed_after_very_fast_earlier_events(spark):
     from flightlens.operators import speed
 
-    events = tables.flight_events(spark, data_dir("odd"))
-    cols = ["id", "planeCode", "time", "avgSpeed10Min", "avgSpeedHour"]
-    want = normalise(speed.average_speed(events).select(*cols).collect())
-    # 1 and 3 split every plane; 40 and 150 split only the busy ones.
-    for rows_per_chunk in (1, 3, 40, 150):
-        got = speed.average_speed(events, rows_per_chunk=rows_per_chunk).select(*cols).collect()
-        assert normalise(got) == want, rows_per_chunk
+    hour = 3_600_000
+    rows = [("far", 0, 10**9), ("a", 5 * hour, 3), ("b", 5 * hour + 1_000, 4), ("c", 6 * hour, 5)]
+    df = spark.createDataFrame(
+        [(i, t, 9, v, 0, 0) for i, t, v in rows],
+        "id string, time long, planeCode long, v_x long, v_y long, v_z long",
+    )
+    got = {r.id: (r.avgSpeed10Min, r.avgSpeedHour) for r in speed.average_speed(df).collect()}
+    assert got == {"far": (1e9, 1e9), "a": (3.0, 3.0), "b": (3.5, 3.5), "c": (5.0, 4.5)}
 
 
 def test_late_messages_small_chunks_equal_whole_planes(spark):
@@ -94,14 +102,3 @@ def test_late_messages_small_chunks_equal_whole_planes(spark):
     want = normalise(ingest.late_nav_messages(parsed).collect())
     got = ingest.late_nav_messages(parsed, rows_per_chunk=4).collect()
     assert normalise(got) == want
-
-
-def test_many_busy_planes_fall_back_to_a_shuffled_join(spark, monkeypatch):
-    from flightlens.operators import chunking
-
-    events = tables.flight_events(spark, data_dir("odd"))
-    valid = nav.valid_nav_events(events)
-    want = normalise(brute_force(valid).select(*COLS).collect())
-    monkeypatch.setattr(chunking, "MAX_BROADCAST_HOT_KEYS", 0)
-    got = nav.with_navigation_errors(valid, rows_per_chunk=7)
-    assert normalise(got.select(*COLS).collect()) == want

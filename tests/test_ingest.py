@@ -51,6 +51,12 @@ MESSAGES = [
     ('{"id":12}', None),
     ('{"id":" \\u00e9 Ab "}', {"id": " é Ab "}),
     ('{"time":true}', None),
+    ('{"id":"a"} x', None),
+    ('{"id":"a"}{"id":"b"}', None),
+    ('{"id":"a"}, {"id":"b"}', None),
+    ('{"id":"a"}] [1', None),
+    ('{"id":"]"}', {"id": "]"}),
+    ('{"time":"12\\n"}', None),
 ]
 
 

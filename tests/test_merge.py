@@ -39,11 +39,11 @@ def test_merge_of_one_late_event(spark):
 
     def rows(data):
         return spark.createDataFrame(
-            [("t", 0, o, i, "NAV", t, 222, p, p, p, 1, 1, 1, None) for o, i, t, p in data], cols
+            [("t", 0, o, f"m{o}", "NAV", t, 31, 9 * t, 4, o, 8, 0, o, None) for o, t in data], cols
         )
 
-    first = rows([(1, "0000001", 10000, 1), (2, "0000002", 10002, 2), (4, "0000004", 10005, 4)])
-    late = rows([(3, "0000003", 10001, 3)])
+    first = rows([(10, 2_000), (20, 2_600), (40, 3_900), (50, 4_100)])
+    late = rows([(30, 3_300)])
     merged = merge.merge_enriched(merge.enrich(first), late)
     want = merge.enrich(first.unionByName(late))
     assert normalise(merged.collect()) == normalise(want.collect())

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from flightlens.plans import proximity as proximity_plans
 from flightlens.plans import streams
 from flightlens.plans import windows as window_plans
 from flightlens.schema import EVENT_SCHEMA
+from flightlens.sources import messages
 from flightlens.streaming import io, jobs, state
 from tests.helpers import assert_same_rows, data_dir, normalise
 
@@ -96,16 +98,13 @@ def test_errors_survive_restart_across_batches(spark, tmp_path):
 
 def test_late_event_pairs_with_last_processed(spark, tmp_path):
     """A late event is paired with the plane's last processed event, as a stream must."""
-    rows = [
-        [("0000001", 10000, 1), ("0000002", 10002, 2)],
-        [("0000003", 10001, 3)],
-        [("0000004", 10005, 4)],
-    ]
+    # A plane at 6 mm/ms along x; the event of time 500 arrives after that of time 900.
+    rows = [[("p", 100, 0), ("q", 900, 4_800)], [("late", 500, 2_400)], [("r", 1_000, 5_410)]]
     landing = str(tmp_path / "landing")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     for i, batch in enumerate(rows):
         df = spark.createDataFrame(
-            [(e, "NAV", t, 222, p, p, p, 1, 1, 1) for e, t, p in batch],
+            [(e, "NAV", t, 64, x, 0, 0, 6, 0, 0) for e, t, x in batch],
             "id string, type string, time long, planeCode long, nav_x long, nav_y long, "
             "nav_z long, v_x long, v_y long, v_z long",
         )
@@ -116,11 +115,10 @@ def test_late_event_pairs_with_last_processed(spark, tmp_path):
         stream = io.folder_stream(spark, landing, EVENT_SCHEMA)
         io.run(jobs.start_navigation_errors(nav.valid_nav_events(stream), out, ck))
     got = {r.id: r for r in spark.read.parquet(out).collect()}
-    assert got["0000001"].nav_total_error is None
-    assert got["0000002"].nav_error_x == -1.0
-    assert got["0000003"].nav_error_x == 2.0  # paired with 0000002 at a time step of -1
-    assert got["0000004"].nav_error_x == -3.0
-    assert round(got["0000004"].nav_total_error, 6) == 5.196152
+    assert got["p"].nav_total_error is None
+    assert got["q"].nav_error_x == 0.0
+    assert got["late"].nav_error_x == 0.0  # from q back to time 500, a step of -400
+    assert got["r"].nav_error_x == 10.0  # from the late event, the last one processed
 
 
 def test_console_preview_runs(spark, tmp_path, capsys):
@@ -132,18 +130,38 @@ def test_console_preview_runs(spark, tmp_path, capsys):
     assert query.lastProgress["numInputRows"] > 0
 
 
-def test_bounded_dedupe_drops_capture_copies(spark, tmp_path):
-    folder = data_dir("odd")
-    schema = spark.read.parquet(os.path.join(folder, "flight_messages.parquet")).schema
-    capture = io.table_stream(spark, folder, "flight_messages", schema)
-    out, ck = str(tmp_path / "events"), str(tmp_path / "ck")
-    io.run(jobs.start_ingest(capture, out, ck, dedupe_within="1 hour"))
-    got = spark.read.parquet(out)
-    assert got.count() == got.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).count()
-    distinct = spark.read.parquet(os.path.join(folder, "flight_messages.parquet")).dropDuplicates(
-        ["topic", "kafka_partition", "kafka_offset"]
-    )
-    assert got.count() == distinct.count()
+def test_ingest_keeps_late_messages_and_drops_copies(spark, tmp_path):
+    """Rows made up for this test: a copy, and a message that arrives three hours late."""
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "events", "ck"))
+    cols = "topic string, kafka_partition int, kafka_offset long, arrival_ts timestamp, " \
+           "msg_key string, msg_value string"
+    at = [datetime(2026, 3, 2, hour) for hour in (12, 13, 9)]
+    for batch in ([(1, at[0]), (2, at[1])], [(2, at[1]), (3, at[2])]):
+        rows = [("t", 0, n, ts, None, f'{{"id":"{n}"}}') for n, ts in batch]
+        spark.createDataFrame(rows, cols).coalesce(1).write.mode("append").parquet(landing)
+        capture = spark.readStream.schema(cols).parquet(landing)
+        io.run(jobs.start_ingest(capture, out, ck))  # each run resumes from the checkpoint
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == ["1", "2", "3"]
+
+
+def test_stream_job_takes_a_live_topic(spark, tmp_path):
+    """Rows shaped like Spark's Kafka source pass through ingestion and the error job."""
+    cols = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    event = '{{"id":"{0}","type":"NAV","time":{0},"planeCode":5,"nav_x":{0},"nav_y":0,"nav_z":0,' \
+            '"v_x":1,"v_y":0,"v_z":0}}'
+    rows = [(None, event.format(n).encode(), "t", 0, n, datetime(2026, 3, 2)) for n in (10, 20, 30)]
+    spark.createDataFrame(rows, cols).coalesce(1).write.parquet(str(tmp_path / "topic"))
+
+    def topic():
+        return messages.from_kafka_rows(spark.readStream.schema(cols).parquet(str(tmp_path / "topic")))
+
+    io.run(jobs.start_ingest(topic(), str(tmp_path / "events"), str(tmp_path / "ck")))
+    assert spark.read.parquet(str(tmp_path / "events")).count() == 3
+    job = jobs.NavErrorStreamJob(spark, str(tmp_path / "job"))
+    io.run(job.start_events(topic()))
+    io.run(job.start_errors(spark.read.parquet(job.path("nav_events")).schema))
+    errors = [r.nav_error_x for r in spark.read.parquet(job.path("enriched")).orderBy("time").collect()]
+    assert errors == [None, 0.0, 0.0]
 
 
 def test_feature_upsert_stream_resumes_without_double_applying(spark, tmp_path):
