@@ -63,8 +63,7 @@ def repeated_lines(
         rows_that_may_match(texts, "doc_id", places.select("doc_id"))
         .join(places, "doc_id")
         .select("text", "lines")
-        .mapInArrow(_line_sets, "node long, elements array<long>")
-        .dropDuplicates(["node"]),
+        .mapInArrow(_line_sets, "node long, elements array<long>"),
         "sets",
     )
     components = similar_components(buckets, sets, percent)

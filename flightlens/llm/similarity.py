@@ -25,12 +25,17 @@ NARROW_CHANCE = 0.06
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """``bucket, node, weight`` of the buckets with two nodes or more, from ``node, bands``.
 
+    A node may come with several equal rows; they count as one node.
     ``weight`` is how many nodes share buckets with the node.  The text that a family of near
     copies was made from is closer to each copy than they are to each other, so it has the most.
     """
     entries = bands.select("node", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(shared, "bucket"), "buckets")
+    shared = (
+        entries.groupBy("bucket")
+        .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
+        .where("low <> high")
+    )
+    entries = stored(entries.join(shared.select("bucket", "n"), "bucket").distinct(), "buckets")
     weights = entries.groupBy("node").agg(F.sum("n").alias("weight"))
     return stored(entries.drop("n").join(weights, "node"), "buckets")
 
