@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm import minhash
 from flightlens.llm.similarity import shared_buckets, similar_components
-from flightlens.llm.storage import rows_that_may_match, stored
+from flightlens.llm.storage import rows_that_may_match, split_by_match, stored
 from flightlens.llm.text_hashing import Texts, chunks, row_of
 
 #: Characters in a shingle.  Eight keep unrelated prose of one language apart.
@@ -92,17 +92,25 @@ def without_repeated_lines(
     says how many they are.  A text all of whose lines are repeats becomes empty; a null text stays
     null.
     """
-    removed = repeated_lines(documents, percent, least_chars).select(
-        F.col("doc_id").alias("_removed_from"), F.col("lines").alias("_removed")
+    removed = stored(
+        repeated_lines(documents, percent, least_chars).select(
+            F.col("doc_id").alias("_removed_from"), F.col("lines").alias("_removed")
+        ),
+        "removed",
     )
     kept = F.expr("array_join(filter(split(text, '\n'), (x, i) -> not array_contains(_removed, i)), '\n')")
-    return (
-        documents.drop("n_removed")
-        .join(removed, F.col("doc_id").cast("long") == F.col("_removed_from"), "left")
+    columns = [c for c in documents.columns if c != "n_removed"]
+    # Only documents that may lose a line are shuffled.
+    touched, others = split_by_match(
+        documents.select(*columns), "doc_id", removed.select("_removed_from")
+    )
+    touched = (
+        touched.join(removed, F.col("doc_id").cast("long") == F.col("_removed_from"), "left")
         .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept))
         .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)).cast("long"))
         .drop("_removed_from", "_removed")
     )
+    return touched.unionByName(others.withColumn("n_removed", F.lit(0).cast("long")))
 
 
 def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

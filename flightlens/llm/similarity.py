@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm import minhash
 from flightlens.llm.components import connected_components
-from flightlens.llm.storage import stored
+from flightlens.llm.storage import rows_that_may_match, stored
 
 #: Where the first bands leave a bucket in several parts, its nodes are filed again under narrower
 #: bands: their number, the places of the signature to draw from, and how likely one band is to
@@ -116,9 +116,10 @@ def _pairs(stars: DataFrame, centre: str) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough."""
+    pairs = stored(pairs, "pairs")
     sized = sets.withColumn("n", F.size("elements"))
-    left = sized.select(F.col("node").alias("a"), F.col("elements").alias("in_a"), F.col("n").alias("n_a"))
-    right = sized.select(F.col("node").alias("b"), F.col("elements").alias("in_b"), F.col("n").alias("n_b"))
+    left = rows_that_may_match(sized, "node", pairs.select("a")).select(F.col("node").alias("a"), F.col("elements").alias("in_a"), F.col("n").alias("n_a"))
+    right = rows_that_may_match(sized, "node", pairs.select("b")).select(F.col("node").alias("b"), F.col("elements").alias("in_b"), F.col("n").alias("n_b"))
     shared = F.size(F.array_intersect("in_a", "in_b"))
     return (
         pairs

@@ -22,29 +22,43 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def rows_that_may_match(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``key`` may be in the one-column table ``keys``.
+def split_by_match(df: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``key`` may be in the one-column table ``keys``, and all other rows.
 
-    Keeps every row that matches, and few others while ``keys`` is below some millions, so that a
-    later exact join shuffles little of a wide table.  The filter is a bitmap of 2**26 bits, so
-    its broadcast is bounded whatever the size of ``keys``.  Null keys are dropped.
+    The first part has every row that matches, and few others while ``keys`` is below some
+    millions, so that a join after it shuffles little of a wide table.  The test is a bitmap of
+    2**26 bits, so its broadcast is bounded whatever the size of ``keys``.  A null matches nothing.
     """
 
     def word_and_bit(column: Column) -> tuple[Column, Column]:
         place = F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS))
         return F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
 
-    word, bit = word_and_bit(F.col(keys.columns[0]).cast(df.schema[key].dataType))
+    word, bit = word_and_bit(F.col(keys.columns[0]).cast("long"))
     bitmap = (
         keys.where(F.col(keys.columns[0]).isNotNull())
-        .select(word.alias("_word"), F.expr("shiftleft(1L, 0)").alias("_one"), bit.alias("_bit"))
+        .select(word.alias("_word"), bit.alias("_bit"))
         .groupBy("_word")
-        .agg(F.bit_or(F.expr("shiftleft(_one, _bit)")).alias("_bits"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
     )
-    word, bit = word_and_bit(F.col(key))
-    return (
+    word, bit = word_and_bit(F.col(key).cast("long"))
+    marked = (
         df.withColumns({"_word": word, "_bit": bit})
-        .join(F.broadcast(bitmap), "_word")
-        .where(F.expr("getbit(_bits, _bit) = 1") & F.col(key).isNotNull())
-        .select(*df.columns)
+        .join(F.broadcast(bitmap), "_word", "left")
+        .withColumn(
+            "_may", F.coalesce(F.expr("getbit(_bits, _bit) = 1"), F.lit(False)) & F.col(key).isNotNull()
+        )
     )
+    return marked.where("_may").select(*df.columns), marked.where("not _may").select(*df.columns)
+
+
+def rows_that_may_match(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The first part of ``split_by_match``."""
+    return split_by_match(df, key, keys)[0]
+
+
+def rows_without(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is not in the one-column table ``keys``."""
+    may, others = split_by_match(df, key, keys)
+    found = keys.select(F.col(keys.columns[0]).alias("_found"))
+    return may.join(found, F.col(key).cast("long") == F.col("_found"), "left_anti").unionByName(others)
