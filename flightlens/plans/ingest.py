@@ -66,6 +66,18 @@ def enrich_messages(events: DataFrame) -> DataFrame:
     return nav.with_navigation_errors(valid, order=MESSAGE_ORDER).select(*ENRICHED_COLUMNS)
 
 
+def hourly_error_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plane and UTC hour of its NAV messages: events, errors, mean and worst total error."""
+    errors = enrich_messages(ingest.parse_events(msgs.read_capture(spark, folder)))
+    hour_start = F.col("time") - F.pmod("time", F.lit(3_600_000))
+    return errors.groupBy("planeCode", hour_start.alias("hour_start")).agg(
+        F.count("*").alias("n_events"),
+        F.count("nav_total_error").alias("n_errors"),
+        F.avg("nav_total_error").alias("mean_error"),
+        F.max("nav_total_error").alias("max_error"),
+    )
+
+
 def run_nav_error_batch_job(messages: DataFrame, output_dir: str) -> dict[str, str]:
     """Parse messages, quarantine NAV rejects, and write the enriched NAV event table.
 
@@ -265,3 +277,10 @@ SELECT topic, kafka_partition, kafka_offset, id, planeCode, time,
   nav_Error_disc
 FROM t
 """
+
+HOURLY_ERROR_PROFILE_SQL = f"""
+SELECT planeCode, CAST(floor(time / 3600000.0) AS BIGINT) * 3600000 AS hour_start,
+  count(*) AS n_events, count(nav_total_error) AS n_errors,
+  avg(nav_total_error) AS mean_error, max(nav_total_error) AS max_error
+FROM ({NAV_ERROR_BATCH_JOB_SQL}) GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("message_quality_report", plans.message_quality_report, plans.MESSAGE_QUALITY_REPORT_SQL),
     ("late_nav_messages", plans.late_nav_messages, plans.LATE_NAV_MESSAGES_SQL),
     ("nav_error_batch_job", plans.nav_error_batch_job, plans.NAV_ERROR_BATCH_JOB_SQL),
+    ("hourly_error_profile", plans.hourly_error_profile, plans.HOURLY_ERROR_PROFILE_SQL),
 ]
 
 
