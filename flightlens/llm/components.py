@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for each node of the links ``a, b``: the smallest node it reaches.
 
     Each pass links every node's neighbours to the smallest of them (union-find's path shortening,
-    done for all nodes at once), until nothing changes; the number of passes grows with the
-    logarithm of the longest chain.  Nothing but a count and a checksum comes to the driver.
+    done for all nodes at once), until each node hangs on its component directly; the number of
+    passes grows with the logarithm of the longest chain.  Nothing but a count comes to the driver.
     Nulls and loops are ignored.
     """
     edges = stored(
@@ -22,15 +22,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct(),
         "components",
     )
-    seen = None
-    while True:
-        total = edges.agg(
-            F.count("*"), F.expr("bit_xor(xxhash64(node, component))"), F.expr("bit_xor(node)")
-        ).first()
-        if total == seen or not total[0]:
-            return edges
-        seen = total
+    while _open_nodes(edges):
         edges = stored(_to_smaller(_to_larger(edges)), "components")
+    return edges
+
+
+def _open_nodes(edges: DataFrame) -> int:
+    """How many nodes have several parents, or a parent and children."""
+    ends = edges.select(F.col("node").alias("id"), F.lit(1).alias("parents"), F.lit(0).alias("children"))
+    ends = ends.unionByName(
+        edges.select(F.col("component").alias("id"), F.lit(0).alias("parents"), F.lit(1).alias("children"))
+    )
+    roles = ends.groupBy("id").agg(F.sum("parents").alias("parents"), F.max("children").alias("children"))
+    return roles.where("parents > 1 or parents = 1 and children = 1").agg(F.count("*")).first()[0]
 
 
 def _to_larger(edges: DataFrame) -> DataFrame:

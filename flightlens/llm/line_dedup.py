@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm import minhash
-from flightlens.llm.similarity import shared_buckets, similar_components
+from flightlens.llm.similarity import shared_buckets, similar_components, with_contents
 from flightlens.llm.storage import rows_that_may_match, split_by_match, stored
 from flightlens.llm.text_hashing import Texts, chunks, row_of
 
@@ -59,14 +59,24 @@ def repeated_lines(
         .agg(F.collect_list("at.line").alias("lines"))
     )
     places = stored(places, "candidates")
-    sets = stored(
+    contents = stored(
         rows_that_may_match(texts, "doc_id", places.select("doc_id"))
         .join(places, "doc_id")
         .select("text", "lines")
-        .mapInArrow(_line_sets, "node long, elements array<long>"),
-        "sets",
+        .mapInArrow(_line_texts, "node long, content string"),
+        "contents",
+    )
+    # Shingles take eight times the room of their line, so only lines are shuffled.
+    components = similar_components(
+        buckets,
+        percent,
+        confirmed=lambda pairs: with_contents(pairs, contents).mapInArrow(
+            _similar_lines(percent), "a long, b long"
+        ),
+        sets_of=lambda nodes: contents.join(nodes, "node", "left_semi").mapInArrow(
+            _line_sets, "node long, elements array<long>"
+        ),
     )
-    components = similar_components(buckets, sets, percent)
     named = (
         lines.select("node", "doc_id", "line")
         .join(components, "node", "left")
@@ -147,8 +157,8 @@ def _hashed_lines(
             )
 
 
-def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct character shingles of the lines whose numbers are in ``lines``."""
+def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines whose numbers are in ``lines``, in lower case."""
     for batch in batches:
         for part in chunks(batch, "text"):
             texts = Texts(part["text"], lower=True)
@@ -157,19 +167,46 @@ def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = (wanted_row << 32) + pc.list_flatten(part["lines"]).to_numpy()
             named = np.isin((row << 32) + number, wanted)
             starts, ends = starts[named], ends[named]
-            shingles, offsets = texts.character_shingles(starts, ends, SHINGLE_CHARS)
-            order = np.lexsort((shingles, row_of(offsets)))
-            line, shingles = row_of(offsets), shingles[order]
-            fresh = np.ones(len(line), bool)
-            fresh[1:] = (line[1:] != line[:-1]) | (shingles[1:] != shingles[:-1])
-            lengths = np.bincount(line[fresh], minlength=len(starts))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(texts.span_hashes(starts, ends).view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        np.append(0, np.cumsum(lengths)).astype(np.int32),
-                        shingles[fresh].view(np.int64),
-                    ),
-                ],
-                ["node", "elements"],
+            offsets = np.append(0, np.cumsum(ends - starts))
+            inside = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+            content = pa.StringArray.from_buffers(
+                len(starts),
+                pa.py_buffer(offsets.astype(np.int32)),
+                pa.py_buffer(texts.data[inside]),
             )
+            nodes = pa.array(texts.span_hashes(starts, ends).view(np.int64))
+            yield pa.RecordBatch.from_arrays([nodes, content], ["node", "content"])
+
+
+def _shingle_sets(lines: pa.Array) -> list[np.ndarray]:
+    """The distinct character shingles of each line, sorted."""
+    texts = Texts(lines)
+    shingles, offsets = texts.character_shingles(texts.offsets[:-1], texts.offsets[1:], SHINGLE_CHARS)
+    return [np.unique(shingles[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+
+
+def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in chunks(batch, "content"):
+            sets = _shingle_sets(part["content"])
+            lengths = np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)
+            elements = pa.ListArray.from_arrays(lengths, np.concatenate(sets).view(np.int64))
+            yield pa.RecordBatch.from_arrays([part["node"], elements], ["node", "elements"])
+
+
+def _similar_lines(percent: int) -> Callable:
+    def similar(a: np.ndarray, b: np.ndarray) -> bool:
+        if min(len(a), len(b)) * 100 < max(len(a), len(b)) * percent:
+            return False
+        both = np.sort(np.concatenate([a, b]))
+        shared = np.count_nonzero(both[1:] == both[:-1])
+        return shared * 100 >= (len(both) - shared) * percent
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "in_a"):
+                sets = zip(_shingle_sets(part["in_a"]), _shingle_sets(part["in_b"]), strict=True)
+                enough = pa.array([similar(a, b) for a, b in sets], pa.bool_())
+                yield part.select(["a", "b"]).filter(enough)
+
+    return confirm

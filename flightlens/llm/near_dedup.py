@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm import minhash
-from flightlens.llm.similarity import shared_buckets, similar_components
+from flightlens.llm.similarity import shared_buckets, similar_components, similar_sets
 from flightlens.llm.storage import rows_that_may_match, stored
 from flightlens.llm.text_hashing import Texts, chunks
 
@@ -71,7 +71,12 @@ def near_duplicates(
         .select(F.col("doc_id").alias("node"), "elements"),
         "sets",
     )
-    components = similar_components(buckets, sets, percent)
+    components = similar_components(
+        buckets,
+        percent,
+        confirmed=lambda pairs: similar_sets(pairs, sets, percent),
+        sets_of=lambda nodes: sets.join(nodes, "node", "left_semi"),
+    )
     groups = (
         classes.select("print", "node", "of")
         .join(components, "node", "left")

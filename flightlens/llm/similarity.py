@@ -40,31 +40,35 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
     return stored(entries.drop("n").join(weights, "node"), "buckets")
 
 
-def similar_components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_components(
+    buckets: DataFrame,
+    percent: int,
+    confirmed: Callable[[DataFrame], DataFrame],
+    sets_of: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Components of the nodes whose sets have a Jaccard similarity of ``percent`` or more.
 
-    ``sets`` holds ``node, elements`` (distinct) for each node of ``buckets``.  Returns
+    ``confirmed`` takes pairs ``a, b`` of nodes and returns those that are similar enough;
+    ``sets_of`` takes a table of nodes and returns their sets as ``node, elements``.  Returns
     ``node, component`` for each node that has a link; the component is its smallest node.
 
     Each bucket is searched as a star: its node of most weight is compared with the others, which
     are fewer pairs than nodes.  Where this leaves the others in one component, no further pair of
     the bucket can matter.  The nodes of the remaining buckets are somewhat similar, but mostly not
     enough; they are filed under narrower bands, which few but the pairs in question share, and
-    these buckets are searched with 1, 8, 64, ... nodes as centres, without the nodes already
+    these buckets are searched with 8, 64, ... nodes as centres, without the nodes already
     compared and only for pairs from different components, until none is left.
     """
     heaviest = buckets.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("centre"))
     stars = buckets.join(heaviest, "bucket").where("node <> centre.node")
-    links = stored(_confirmed(_pairs(stars, "centre.node"), sets, percent), "links")
+    links = stored(confirmed(_pairs(stars, "centre.node")), "links")
     components = connected_components(links)
     rest = _unsettled(stars, components)
     if rest.isEmpty():
         return components
     nodes = rest.select("node").distinct()
-    narrow = sets.join(nodes, "node", "left_semi").mapInArrow(
-        _narrow_bands(percent), "node long, bands array<long>"
-    )
-    rest, centres = _unsettled(shared_buckets(narrow), components), 1
+    narrow = sets_of(nodes).mapInArrow(_narrow_bands(percent), "node long, bands array<long>")
+    rest, centres = _unsettled(shared_buckets(narrow), components), 8
     while not rest.isEmpty():
         # Nodes of a bucket's smaller components come first: each may link to the large one.
         family = F.count("*").over(Window.partitionBy("bucket", "component"))
@@ -79,10 +83,10 @@ def similar_components(buckets: DataFrame, sets: DataFrame, percent: int) -> Dat
         stars = ranked.join(first, "bucket").where(
             "place > place_of_centre and component <> of_centre"
         )
-        found = stored(_confirmed(_pairs(stars, "centre"), sets, percent), "links")
+        found = stored(confirmed(_pairs(stars, "centre")), "links")
         if not found.isEmpty():
-            links = links.unionByName(found)
-            components = connected_components(links)
+            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = connected_components(known.unionByName(found))
         rest = _unsettled(ranked.where(F.col("place") > centres), components)
         centres *= 8
     return components
@@ -114,17 +118,21 @@ def _pairs(stars: DataFrame, centre: str) -> DataFrame:
     return stars.select(*pair).distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough."""
+def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with what the table ``node, content`` has for them, as ``in_a, in_b``."""
     pairs = stored(pairs, "pairs")
-    sized = sets.withColumn("n", F.size("elements"))
-    left = rows_that_may_match(sized, "node", pairs.select("a")).select(F.col("node").alias("a"), F.col("elements").alias("in_a"), F.col("n").alias("n_a"))
-    right = rows_that_may_match(sized, "node", pairs.select("b")).select(F.col("node").alias("b"), F.col("elements").alias("in_b"), F.col("n").alias("n_b"))
+    for end in ("a", "b"):
+        own = rows_that_may_match(contents, "node", pairs.select(end))
+        pairs = pairs.join(own.select(F.col("node").alias(end), F.col("content").alias(f"in_{end}")), end)
+    return pairs
+
+
+def similar_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets (``node, elements``, distinct) are similar enough."""
     shared = F.size(F.array_intersect("in_a", "in_b"))
     return (
-        pairs
-        .join(left, "a")
-        .join(right, "b")
+        with_contents(pairs, sets.withColumnRenamed("elements", "content"))
+        .withColumns({"n_a": F.size("in_a"), "n_b": F.size("in_b")})
         # Sets of too different sizes cannot be similar enough.
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
         .withColumn("shared", shared)

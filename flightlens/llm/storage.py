@@ -9,17 +9,26 @@ from flightlens.session import new_job_dir
 
 #: Bits of the filter that ``rows_that_may_match`` builds: 2**26 bits are at most 2**20 long words.
 FILTER_BITS = 26
+#: Spark's setting to delete a query's shuffle files when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs only the tasks it was running, and a result
-    that several branches use is computed once.
+    that several branches use is computed once.  The shuffle files of the query are of no use once
+    its table is written, so Spark is told to free them then, not when it next collects garbage.
     """
-    path = f"{new_job_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_job_dir(spark, name)}/table"
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def split_by_match(df: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

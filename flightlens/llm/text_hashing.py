@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes hashed at a time; a longer text is hashed alone.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 250_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C1B  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -123,17 +123,19 @@ class Texts:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of each run of ``size`` characters within the spans, and offsets by span.
 
-        A shorter span has one shingle, the whole span.  Spans lie in order, without overlap.
+        A shorter span has one shingle, the whole span.
         """
         firsts = np.flatnonzero((self.data & 0xC0) != 0x80)
+        codes = _BYTE_CODES[self.data[firsts]]
+        if len(firsts) < len(self.data):
+            widths = np.diff(np.append(firsts, len(self.data)))
+            for k in range(1, widths.max(initial=0)):
+                wide = np.flatnonzero(widths > k)
+                codes[wide] = codes[wide] * np.uint64(_MULTIPLIER) + _BYTE_CODES[self.data[firsts[wide] + k]]
         low, high = np.searchsorted(firsts, starts), np.searchsorted(firsts, ends)
-        counts = np.maximum(high - low - size + 1, 1)
-        offsets = np.append(0, np.cumsum(counts))
-        place = np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], counts)
-        stops = np.append(firsts, len(self.data))[np.minimum(place + size, len(firsts))]
-        short = high - low < size
-        stops[offsets[:-1][short]] = ends[short]
-        return self.span_hashes(firsts[place], stops), offsets
+        offsets = np.append(0, np.cumsum(high - low))
+        inside = np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], high - low)
+        return window_hashes(codes[inside], offsets, size)
 
 
 def window_hashes(
@@ -144,12 +146,18 @@ def window_hashes(
     counts = np.where(lengths == 0, 0, np.maximum(lengths - size + 1, 1))
     out = np.append(0, np.cumsum(counts))
     first = np.arange(out[-1]) + np.repeat(offsets[:-1] - out[:-1], counts)
-    left = np.repeat(np.minimum(lengths, size), counts)
-    total = left.astype(np.uint64)
     padded = np.append(values, np.zeros(size, np.uint64))
-    short = left.min(initial=size) < size
+    running = np.full(len(values), size, np.uint64)
     for k in range(size):
-        total *= np.uint64(_MULTIPLIER)
-        part = padded[first + k]
-        total += np.where(left > k, part, np.uint64(0)) if short else part
+        running *= np.uint64(_MULTIPLIER)
+        running += padded[k : k + len(values)]
+    total = running[first]
+    short = np.flatnonzero((lengths > 0) & (lengths < size))
+    if len(short):
+        left, start = lengths[short], offsets[:-1][short]
+        own = left.astype(np.uint64)
+        for k in range(size):
+            own *= np.uint64(_MULTIPLIER)
+            own += np.where(left > k, padded[start + k], np.uint64(0))
+        total[out[:-1][short]] = own
     return mix(total), out
