@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightlens.llm import minhash
 from flightlens.llm.similarity import shared_buckets, similar_components, with_contents
 from flightlens.llm.storage import rows_that_may_match, split_by_match, stored
-from flightlens.llm.text_hashing import Texts, chunks, row_of
+from flightlens.llm.text_hashing import SPACES, Texts, chunks, row_of
 
 #: Characters in a shingle.  Eight keep unrelated prose of one language apart.
 SHINGLE_CHARS = 8
@@ -21,31 +21,26 @@ SHINGLE_CHARS = 8
 #: band with a probability of 0.997, a pair of 0.9 with 0.99997.
 BANDS = 8
 ROWS = 3
-#: Shorter lines ("And so on.") recur by chance in unrelated texts and always stay.
-LEAST_CHARS = 25
 
 _NEWLINE = np.arange(256) == 0x0A
 
 
-def repeated_lines(
-    documents: DataFrame, percent: int = 80, least_chars: int = LEAST_CHARS
-) -> DataFrame:
+def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Lines that are similar to an earlier line of the corpus: ``doc_id, lines``.
 
     ``lines`` are the numbers (from 0) of a document's lines to remove.  Lines are similar when
     their sets of 8-character shingles have a Jaccard similarity of ``percent`` or more; groups are
     the connected components of that relation, and the line with the smallest doc_id and line
-    number of each group stays.  ``A-Z`` count as lower case.
+    number of each group stays.  ``A-Z`` count as lower case.  A line of fewer than 8 characters
+    has one shingle, the whole line, so only its exact copies are similar.
 
-    Lines under ``least_chars`` characters are never repeated lines.  Rows without doc_id or text
-    have none.  Rows that repeat a doc_id are taken as one document.
+    Empty lines and lines of ASCII white space alone separate paragraphs and are never repeated
+    lines.  Rows without doc_id or text have none.  Rows that repeat a doc_id are taken as one
+    document.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
     lines = stored(
-        texts.mapInArrow(
-            lambda batches: _hashed_lines(batches, least_chars),
-            "doc_id long, line int, node long, bands array<long>",
-        ),
+        texts.mapInArrow(_hashed_lines, "doc_id long, line int, node long, bands array<long>"),
         "lines",
     )
     buckets = shared_buckets(lines.select("node", "bands"))
@@ -93,9 +88,7 @@ def repeated_lines(
     )
 
 
-def without_repeated_lines(
-    documents: DataFrame, percent: int = 80, least_chars: int = LEAST_CHARS
-) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The documents with only the first line of each group of similar lines (``repeated_lines``).
 
     Returns every row with all its columns; ``text`` lacks the removed lines, and ``n_removed``
@@ -103,7 +96,7 @@ def without_repeated_lines(
     null.
     """
     removed = stored(
-        repeated_lines(documents, percent, least_chars).select(
+        repeated_lines(documents, percent).select(
             F.col("doc_id").alias("_removed_from"), F.col("lines").alias("_removed")
         ),
         "removed",
@@ -124,24 +117,21 @@ def without_repeated_lines(
 
 
 def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends, row and number within the text of each line that is not empty."""
+    """Starts, ends, row and number within the text of each line that is not blank."""
     starts, ends, offsets = texts.pieces(_NEWLINE)
-    row = row_of(offsets)
+    solid = np.append(0, np.cumsum(~SPACES[texts.data]))
+    worded = solid[ends] > solid[starts]
+    starts, ends, row = starts[worded], ends[worded], row_of(offsets)[worded]
     breaks = np.flatnonzero(texts.data == 0x0A)
     number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, texts.offsets[:-1])[row]
     return starts, ends, row, number
 
 
-def _hashed_lines(
-    batches: Iterator[pa.RecordBatch], least_chars: int
-) -> Iterator[pa.RecordBatch]:
+def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "text"):
             texts = Texts(part["text"], lower=True)
             starts, ends, row, number = _lines(texts)
-            characters = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))
-            long = characters[ends] - characters[starts] >= least_chars
-            starts, ends, row, number = starts[long], ends[long], row[long], number[long]
             shingles, offsets = texts.character_shingles(starts, ends, SHINGLE_CHARS)
             keys = minhash.band_keys(minhash.signatures(shingles, offsets, BANDS * ROWS), BANDS)
             yield pa.RecordBatch.from_arrays(

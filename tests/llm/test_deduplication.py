@@ -64,15 +64,16 @@ def test_documents_without_id_and_repeated_rows(spark):
 
 
 def test_lines_equal_brute_force(spark):
-    lines = made_texts(5, (14, 20, 30), 6, 2) + ["short one", "short one", "", "é" * 40, "é" * 41]
+    lines = made_texts(5, (14, 20, 30), 6, 2) + ["short one", "Short one", "", "é" * 40, "é" * 41]
+    lines += ["好的。", "a", "  ", "好的。", "A", "  ", "all rights reserved.", "All rights reserved", "short ones"]
     texts = ["\n".join(lines[k : k + 4]) for k in range(0, len(lines), 4)] + [None, ""]
     placed = {
         (i, n): line.lower()
         for i, text in enumerate(texts)
         for n, line in enumerate((text or "").split("\n"))
-        if len(line) >= line_dedup.LEAST_CHARS
+        if line.strip()
     }
-    sets = {k: {v[j : j + 8] for j in range(len(v) - 7)} for k, v in placed.items()}
+    sets = {k: {v[j : j + 8] for j in range(max(len(v) - 7, 1))} for k, v in placed.items()}
     want = groups(sets, lambda a, b: 100 * len(a & b) >= 80 * len(a | b))
     df = spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(texts)], COLUMNS)
     got = {r.doc_id: r for r in line_dedup.without_repeated_lines(df).collect()}
