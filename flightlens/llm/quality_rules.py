@@ -15,9 +15,10 @@ from flightlens.llm.text_hashing import SPACES, Texts, chunks, mix, row_of, wind
 
 #: Words in the windows that count as repeated.
 WINDOW_WORDS = 8
-#: Documents that the forest is fitted on, and labelled rows its threshold is chosen on, at most.
+#: Documents that the forest draws the rows of its trees from, at most.
 FIT_ROWS = 20_000
-CALIBRATION_ROWS = 20_000
+#: Decimals of an anomaly score, so that all labelled rows have at most 10,001 different scores.
+SCORE_DECIMALS = 4
 #: Steps in which the forest sees the shares of odd characters and words.
 STEP = 0.2
 
@@ -60,8 +61,8 @@ def judged_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     lengths (near 1 for odd rows), and the threshold is the one that tells the labelled rows apart
     best.  ``labels`` has ``doc_id, quality`` (1 good, 0 bad).
 
-    The forest is fitted on at most ``FIT_ROWS`` documents and the threshold on at most
-    ``CALIBRATION_ROWS`` labelled ones, chosen by hash of doc_id; every document is scored.
+    The forest's trees draw their rows from at most ``FIT_ROWS`` documents, chosen by hash of
+    doc_id; the threshold is chosen on all labelled rows, and every document is scored.
     Without labelled rows of both kinds, only ``base_failed`` rejects.  Each row of the input
     returns one row; one without doc_id is judged like any other.
     """
@@ -72,23 +73,28 @@ def judged_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     sound = counts.where(~F.col("base_failed"))
     drawn = sound.orderBy(F.xxhash64("doc_id"), *COUNTS).limit(FIT_ROWS)
     forest = Forest.fitted(_features(drawn.toPandas()[list(COUNTS)].to_numpy(np.float64)))
-    named = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").dropna()
-    known = (
-        sound.join(named, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), *COUNTS, "quality")
-        .limit(CALIBRATION_ROWS)
-        .toPandas()
-    )
-    scores = forest.scores(_features(known[list(COUNTS)].to_numpy(np.float64)))
-    threshold = best_threshold(scores, known["quality"].to_numpy(np.int64))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = np.column_stack([batch[c].to_numpy() for c in COUNTS]).astype(np.float64)
-            yield batch.append_column("anomaly", pa.array(forest.scores(_features(table))))
+            scores = np.round(forest.scores(_features(table)), SCORE_DECIMALS)
+            yield batch.append_column("anomaly", pa.array(scores))
 
     fields = ", ".join(f"{name} {kind}" for name, kind in counts.dtypes)
-    return counts.mapInArrow(score, f"{fields}, anomaly double").withColumn(
+    schema = f"{fields}, anomaly double"
+    named = labels.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("long").alias("quality")
+    ).dropna()
+    known = (
+        sound.join(named, "doc_id")
+        .select("quality", *counts.columns)
+        .mapInArrow(score, f"quality long, {schema}")
+        .groupBy("anomaly")
+        .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+        .toPandas()
+    )
+    threshold = best_threshold(*(known[c].to_numpy() for c in ("anomaly", "good", "bad")))
+    return counts.mapInArrow(score, schema).withColumn(
         "kept", ~F.col("base_failed") & (F.col("anomaly") <= threshold)
     )
 
@@ -104,16 +110,16 @@ def _features(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.column_stack(shares) / STEP)
 
 
-def best_threshold(scores: np.ndarray, quality: np.ndarray) -> float:
-    """The score above which rejecting gives the best mean of the two classes' accuracies."""
-    good, bad = int((quality == 1).sum()), int((quality == 0).sum())
-    if not good or not bad:
+def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score above which rejecting gives the best mean of the two classes' accuracies.
+
+    ``good`` and ``bad`` are the numbers of labelled rows with each of the (distinct) scores.
+    """
+    if not good.sum() or not bad.sum():
         return 1.0
     order = np.argsort(scores)
-    ranked, is_good = scores[order], quality[order] == 1
-    gain = np.cumsum(np.where(is_good, 1 / good, -1 / bad))
-    gain[:-1][ranked[:-1] == ranked[1:]] = -1.0  # equal scores stay together
-    best = int(np.argmax(gain))
+    ranked = scores[order]
+    best = int(np.argmax(np.cumsum(good[order] / good.sum() - bad[order] / bad.sum())))
     return float((ranked[best] + ranked[min(best + 1, len(ranked) - 1)]) / 2)
 
 

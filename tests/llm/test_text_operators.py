@@ -86,6 +86,21 @@ def test_text_statistics_and_verdict(spark):
     assert not any(got[i].kept for i in range(60, 72))
 
 
+def test_every_labelled_row_counts_for_the_threshold(spark):
+    rng = random.Random(2)
+    ids = [r.id for r in spark.range(72).orderBy(F.xxhash64("id")).collect()]
+    texts = dict.fromkeys(ids)
+    for i in ids[:60]:
+        texts[i] = prose(rng, 80)
+    for i in ids[60:]:
+        texts[i] = " ".join(w.upper() + "!!" for w in prose(rng, 60).split())
+    labels = spark.createDataFrame([(i, int(i in ids[:60])) for i in ids], "doc_id long, quality int")
+    often = labels.where("quality = 1").crossJoin(spark.range(400)).select("doc_id", "quality")
+    docs = documents(spark, [texts[i] for i in range(72)])
+    judged = quality_rules.judged_documents(docs, often.union(labels)).collect()
+    assert {r.doc_id for r in judged if r.kept} == set(ids[:60])
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
