@@ -19,8 +19,11 @@ WINDOW_WORDS = 8
 FIT_ROWS = 20_000
 #: Decimals of an anomaly score, so that all labelled rows have at most 10,001 different scores.
 SCORE_DECIMALS = 4
-#: Steps in which the forest sees the shares of odd characters and words.
-STEP = 0.2
+#: Where the forest begins to tell shares apart: symbols, repeated words, capitals, marks, echoes
+#: and repeated lines.  Each doubling is one step more.
+STARTS = (0.02, 0.25, 0.08, 0.15, 0.08, 0.35)
+#: The usual mean length of a word, and the factor that is one step away from it.
+WORD_LENGTH, LENGTH_STEP = 5.1, 1.6
 
 _BYTES = np.arange(256)
 _SYMBOLS = np.isin(_BYTES, list(b"#*$%&|<>"))
@@ -36,6 +39,7 @@ COUNTS = (
     "n_upper",
     "n_marks",
     "n_echoes",
+    "n_lines",
 )
 
 
@@ -45,8 +49,8 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     ``n_words`` runs without ASCII white space and their ``word_chars``; ``n_symbols`` of
     ``#*$%&|<>``; ``n_dup_lines`` lines with a word that equal an earlier line of the text;
     ``n_repeat_words`` words inside 8-word windows that occur more than once in the text;
-    ``n_upper`` ASCII capitals; ``n_marks`` like ``!`` or ``=``; and ``n_echoes``, words equal to
-    the word before.
+    ``n_upper`` ASCII capitals; ``n_marks`` like ``!`` or ``=``; ``n_echoes``, words equal to the
+    word before; and ``n_lines`` with a word.
     """
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
     lean = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -100,14 +104,19 @@ def judged_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
-    """Shares that do not depend on a text's length, in steps of ``STEP``.
+    """Shares and the mean word length, which do not depend on a text's length, in steps.
 
-    The steps keep a clean text with one address or one heading equal to other clean texts.
+    The steps keep a clean text with one address or one heading equal to other clean texts; as they
+    double, a share far below the worst ones still stands apart from none.
     """
-    words, chars, symbols, _, repeats, upper, marks, echoes = counts.T
-    words, chars = np.maximum(words, 1), np.maximum(chars, 1)
-    shares = (symbols / words, repeats / words, upper / chars, marks / words, echoes / words)
-    return np.floor(np.column_stack(shares) / STEP)
+    words, chars, symbols, dup_lines, repeats, upper, marks, echoes, lines = counts.T
+    words, chars, lines = np.maximum(words, 1), np.maximum(chars, 1), np.maximum(lines, 1)
+    shares = np.column_stack(
+        (symbols / words, repeats / words, upper / chars, marks / words, echoes / words, dup_lines / lines)
+    )
+    levels = np.floor(np.log2(np.maximum(shares / STARTS, 0.5)) + 1)
+    lengths = np.round(np.log(chars / words / WORD_LENGTH) / np.log(LENGTH_STEP))
+    return np.column_stack((levels, lengths))
 
 
 def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
@@ -183,15 +192,17 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, rows = texts.data, len(part)
             starts, ends, offsets = texts.pieces(SPACES)
             words = texts.span_hashes(starts, ends)
+            lines, repeated_lines = _lines(texts, rows)
             counts = {
                 "n_words": np.diff(offsets),
                 "word_chars": texts.totals(~SPACES[data] & ((data & 0xC0) != 0x80)),
                 "n_symbols": texts.totals(_SYMBOLS[data]),
-                "n_dup_lines": _repeated_lines(texts, rows),
+                "n_dup_lines": repeated_lines,
                 "n_repeat_words": _repeated_words(words, offsets),
                 "n_upper": texts.totals(_UPPER[data]),
                 "n_marks": texts.totals(_MARKS[data]),
                 "n_echoes": _echoes(words, offsets),
+                "n_lines": lines,
             }
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], *(pa.array(counts[c].astype(np.int64)) for c in COUNTS)],
@@ -199,8 +210,8 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _repeated_lines(texts: Texts, rows: int) -> np.ndarray:
-    """Lines with a word that equal an earlier line of their text, by text."""
+def _lines(texts: Texts, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lines with a word, and those that equal an earlier line of their text, by text."""
     starts, ends, offsets = texts.pieces(_BYTES == 0x0A)
     solid = np.append(0, np.cumsum(~SPACES[texts.data]))
     worded = solid[ends] > solid[starts]
@@ -208,7 +219,7 @@ def _repeated_lines(texts: Texts, rows: int) -> np.ndarray:
     lines = texts.span_hashes(starts[worded], ends[worded])
     order = np.lexsort((lines, row))
     same = (row[order][1:] == row[order][:-1]) & (lines[order][1:] == lines[order][:-1])
-    return np.bincount(row[1:][same], minlength=rows)
+    return np.bincount(row, minlength=rows), np.bincount(row[1:][same], minlength=rows)
 
 
 def _echoes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:

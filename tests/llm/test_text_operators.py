@@ -8,6 +8,7 @@ import re
 import struct
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,18 @@ def test_every_labelled_row_counts_for_the_threshold(spark):
     assert {r.doc_id for r in judged if r.kept} == set(ids[:60])
 
 
+@pytest.mark.parametrize("kind", ["symbols", "long words", "repeated lines"])
+def test_forest_tells_odd_texts_apart(kind):
+    # n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_upper, n_marks, n_echoes, n_lines
+    clean = np.array([100, 500, 0, 0, 0, 8, 2, 1, 10.0])
+    odd = clean.copy()
+    place, value = {"symbols": (2, 19), "long words": (1, 1200), "repeated lines": (3, 6)}[kind]
+    odd[place] = value
+    rows = quality_rules._features(np.array([clean] * 190 + [odd] * 10))
+    scores = quality_rules.Forest.fitted(rows).scores(rows)
+    assert scores[190:].min() > scores[:190].max()
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
