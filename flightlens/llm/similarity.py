@@ -16,10 +16,11 @@ from flightlens.llm.storage import rows_that_may_match, stored
 
 #: Where the first bands leave a bucket in several parts, its nodes are filed again under narrower
 #: bands: their number, the places of the signature to draw from, and how likely one band is to
-#: hold a pair that is just similar enough.
+#: hold a pair that is just similar enough.  The bands share places, so these are many: with few, a
+#: pair that agrees in fewer of them than usual would miss every band.
 NARROW_BANDS = 160
-NARROW_PLACES = 320
-NARROW_CHANCE = 0.06
+NARROW_PLACES = 1280
+NARROW_CHANCE = 0.08
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:

@@ -4,7 +4,10 @@ import itertools
 import random
 import re
 
-from flightlens.llm import line_dedup, near_dedup
+import numpy as np
+import pyarrow as pa
+
+from flightlens.llm import line_dedup, near_dedup, similarity
 from flightlens.llm.components import connected_components
 
 COLUMNS = "doc_id long, text string, kept string, component long"
@@ -85,6 +88,19 @@ def test_lines_equal_brute_force(spark):
     assert line_dedup.without_repeated_lines(df.where("false")).count() == 0
 
 
+def test_narrow_bands_hold_pairs_at_the_threshold():
+    rng = np.random.default_rng(5)
+    file = similarity._narrow_bands(85)
+    for _ in range(6):
+        values = rng.integers(-(2**63), 2**63, (500, 400))
+        keys = []
+        for own in (values[:, :370], np.delete(values, np.s_[340:370], axis=1)):  # 340 of 400 shared
+            sets = pa.array(list(own), pa.list_(pa.int64()))
+            (batch,) = file([pa.RecordBatch.from_arrays([pa.array(range(500)), sets], ["node", "elements"])])
+            keys.append(batch["bands"].flatten().to_numpy().reshape(500, -1))
+        assert (keys[0] == keys[1]).any(axis=1).all()
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(10, 60)] + [(7, 7), (3, 2), (2, 3)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
