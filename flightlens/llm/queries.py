@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.llm import (
     decontamination,
     html_extraction,
+    licences,
     line_dedup,
     near_dedup,
     packing,
@@ -98,3 +100,30 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where e-mail and IP addresses, card and phone numbers are in every document."""
     return personal_data.personal_data(read_table(spark, folder, "documents"))
+
+
+#: The notices that are counted in every report on licences.
+COUNTED_NOTICES = ("cc by", "general public license", "all rights reserved")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices of every document, and how much they restrict its use.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` cover three common phrases;
+    ``labels`` adds the licences that all notices and licence expressions name together.
+    """
+    found = licences.licence_notices(read_table(spark, folder, "documents")).withColumn(
+        "counted", F.filter("notices", lambda n: n["phrase"].isin(*COUNTED_NOTICES))
+    )
+    own = F.array_distinct("counted.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("counted").cast("long").alias("n_base"),
+        F.array_min("counted.word").alias("first_word"),
+        F.array_max("counted.word").alias("last_word"),
+        F.array_join(F.array_sort(own), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(own, "labels")), ",").alias("labels"),
+        F.col("restriction").alias("score"),
+        "expressions",
+    )
