@@ -77,8 +77,10 @@ def late_nav_messages(
         # Parsing is the costly step and the rows are read three times below.
         session.shared_root(nav.sparkSession)
         nav = nav.checkpoint(eager=True)
-    chunked = chunking.with_time_chunks(nav, "planeCode", "_arrival_us", rows_per_chunk)
-    rows = chunked.rows.drop("_width", "_chunk_end").withColumn("_carry", F.lit(False))
+    chunked = chunking.with_time_chunks(
+        nav, "planeCode", "_arrival_us", rows_per_chunk, slot=1000 * chunking.SLOT
+    )
+    rows = chunked.rows.drop("_cut").withColumn("_carry", F.lit(False))
     if chunked.split:
         chunk_max = rows.groupBy("planeCode", chunking.CHUNK).agg(F.max("time").alias("_max"))
         earlier = F.max("_max").over(

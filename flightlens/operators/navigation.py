@@ -64,23 +64,28 @@ def with_navigation_errors(
     valid: DataFrame,
     order: tuple[str, ...] = ("id", *EVENT_TIEBREAK),
     rows_per_chunk: int = chunking.DEFAULT_ROWS_PER_CHUNK,
+    batch: str | None = None,
+    previous: tuple[str, ...] = ("id", "time"),
 ) -> DataFrame:
     """Add predecessor, axis errors, total error and five-sample maximum to valid NAV events.
 
     ``valid`` holds valid NAV events (see ``valid_nav_events``); ``order`` lists the columns that
-    order a plane's events after ``time``.  Added columns: ``prev_id``, ``prev_time``, ``dt``,
-    ``nav_error_x/y/z``, ``nav_total_error`` and ``nav_Mean_Error_5_samples``; derived values
-    already present in the input are replaced.  A plane's first event gets nulls.
-    """
-    order_cols = [F.col("time"), *[F.col(c) for c in order]]
-    chunked = chunking.with_time_chunks(valid, "planeCode", "time", rows_per_chunk)
-    rows = chunked.rows.withColumn("_carry", F.lit(False))
-    if chunked.split:
-        carried = chunking.carry_in_rows(chunked.rows, "planeCode", order_cols, LOOKBACK)
-        rows = rows.unionByName(carried.withColumn("_carry", F.lit(True)))
-    rows = rows.drop("_width", "_chunk_end")
+    order a plane's events after ``time``.  Added columns: ``dt``, ``prev_<column>`` for each of
+    ``previous``, ``nav_error_x/y/z``, ``nav_total_error`` and ``nav_Mean_Error_5_samples``; derived
+    values already present in the input are replaced.  A plane's first event gets nulls.
 
-    w = Window.partitionBy("planeCode", chunking.CHUNK).orderBy(*order_cols)
+    ``batch`` may name a column with the number of the batch that an event arrived in.  Events are
+    then ordered by batch first, as a stream processes them, and time steps can be negative.
+    """
+    first = ("time",) if batch is None else (batch, "time")
+    rows, w = chunking.in_order(
+        valid,
+        "planeCode",
+        (*first, *order),
+        LOOKBACK,
+        rows_per_chunk,
+        slot=chunking.SLOT if batch is None else 1,
+    )
 
     def prev(c: str) -> Column:
         return F.lag(c).over(w)
@@ -89,7 +94,7 @@ def with_navigation_errors(
         return F.coalesce(F.try_subtract(a, b).cast("double"), a.cast("double") - b.cast("double"))
 
     dt = F.try_subtract("time", prev("time"))
-    derived = {"prev_id": prev("id"), "prev_time": prev("time"), "dt": dt}
+    derived = {**{f"prev_{c}": prev(c) for c in previous}, "dt": dt}
     for axis, pos, vel in zip(AXES, POSITION_FIELDS, VELOCITY_FIELDS):
         # Whole numbers as long as they fit in 64 bits; beyond that the same in doubles.
         moved = minus(F.col(pos), prev(pos))

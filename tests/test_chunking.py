@@ -102,3 +102,16 @@ def test_late_messages_small_chunks_equal_whole_planes(spark):
     want = normalise(ingest.late_nav_messages(parsed).collect())
     got = ingest.late_nav_messages(parsed, rows_per_chunk=4).collect()
     assert normalise(got) == want
+
+
+def test_a_stray_early_row_leaves_chunks_even(spark):
+    """A busy plane is cut by rows, so one row from long ago doesn't put the rest into one chunk."""
+    from flightlens.operators import chunking
+
+    minute = 60_000
+    rows = [(1, 0)] + [(1, 10**12 + k * minute // 10) for k in range(5_000)] + [(2, 5)]
+    df = spark.createDataFrame(rows, "planeCode long, time long")
+    chunks = chunking.with_time_chunks(df, rows_per_chunk=500).rows
+    sizes = {(r.planeCode, r._chunk): r["count"] for r in chunks.groupBy("planeCode", "_chunk").count().collect()}
+    assert sizes.pop((2, 0)) == 1
+    assert len(sizes) >= 10 and max(sizes.values()) <= 510

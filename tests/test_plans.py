@@ -56,7 +56,7 @@ def test_scan_prunes_columns_and_pushes_the_type_filter(spark):
     assert "nav_total_error" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_busy_plane_widths_are_broadcast(spark):
+def test_busy_plane_cuts_are_broadcast(spark):
     from flightlens.operators import navigation as nav
     from flightlens.sources import tables
 
