@@ -12,9 +12,19 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from flightlens.plans import features, handlers, ingest, merge, navigation, proximity, streams, windows
-
-MODULES = (navigation, windows, ingest, merge, proximity, features, handlers, streams)
+from flightlens.plans import (
+    features,
+    flights,
+    handlers,
+    ingest,
+    merge,
+    navigation,
+    proximity,
+    streams,
+    windows,
+)
+
+MODULES = (navigation, windows, ingest, merge, proximity, features, handlers, streams, flights)
 
 
 def reports() -> dict[str, object]:

@@ -47,8 +47,11 @@ def valid_nav_events(events: DataFrame) -> DataFrame:
     return nav_events(events).where(_all_present(MOTION_FIELDS))
 
 
-def nav_rejects(events: DataFrame) -> DataFrame:
-    """NAV events that cannot be paired, with the names of the missing fields in field order."""
+def nav_rejects(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """NAV events that cannot be paired, with the names of the missing fields in field order.
+
+    ``keep`` columns come first.
+    """
     missing = F.filter(
         F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in MOTION_FIELDS]),
         lambda m: m.isNotNull(),
@@ -56,7 +59,7 @@ def nav_rejects(events: DataFrame) -> DataFrame:
     return (
         nav_events(events)
         .where(~_all_present(MOTION_FIELDS))
-        .select("id", "planeCode", "time", missing.alias("missing"))
+        .select(*keep, "id", "planeCode", "time", missing.alias("missing"))
     )
 
 

@@ -167,6 +167,14 @@ def start_ingest(
     return io.start_append(parsed, path, checkpoint, trigger)
 
 
+def start_nav_rejects(
+    capture: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append NAV messages that lack plane, time, position or velocity, and what they lack."""
+    rejects = nav.nav_rejects(parsed_message_stream(capture), keep=MESSAGE_KEY)
+    return io.start_append(rejects, path, checkpoint, trigger)
+
+
 def start_nearest_plane(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Nearest other plane per event id, searched within each micro-batch.
 

@@ -53,60 +53,58 @@ def _exact(whole: np.ndarray, rounded: np.ndarray) -> np.ndarray:
     return np.where(np.abs(rounded) < 2.0**62, whole.astype(np.float64), rounded)
 
 
-def _navigation_update(order: tuple[str, ...], carry: tuple[str, ...]):
+def navigation_step(
+    pdf: pd.DataFrame, order: tuple[str, ...], last: tuple | None
+) -> tuple[pd.DataFrame, tuple]:
+    """A plane's next events with their errors, and its new state.
+
+    ``last`` is the plane's state (the fields of ``NAV_STATE_SCHEMA``), or None for a new plane.  The
+    events are returned sorted by ``order``, nulls first.
+    """
     motion = (*POSITION_FIELDS, *VELOCITY_FIELDS)
+    out = pdf.sort_values(list(order), kind="mergesort", na_position="first")
+    n = len(out)
+    t = out["time"].to_numpy(np.int64)
+    cur = {f: out[f].to_numpy(np.int64) for f in motion}
+    if last is None:
+        last = (None, 0, *[0] * len(motion), [], 0)
+        paired = np.arange(n) > 0
+    else:
+        paired = np.ones(n, dtype=bool)
+    recent, samples = list(last[-2] or []), int(last[-1] or 0)
+    prev_t = np.concatenate([[last[1]], t[:-1]])
+    prev = {f: np.concatenate([[last[2 + i]], cur[f][:-1]]) for i, f in enumerate(motion)}
+    dt = t - prev_t
+    squares = np.zeros(n)
+    for axis, pos, vel in zip(AXES, POSITION_FIELDS, VELOCITY_FIELDS):
+        a, b = cur[pos], prev[pos]
+        moved = _exact(a - b, a.astype(float) - b)
+        v, w = cur[vel], prev[vel]
+        predicted = _exact(dt * (v + w), (t.astype(float) - prev_t) * (v.astype(float) + w)) / 2.0
+        err = np.where(paired, moved - predicted, np.nan)
+        out[f"nav_error_{axis}"] = err
+        squares = squares + err * err
+    total = np.sqrt(squares)
+    out["nav_total_error"] = total
+    history = np.array(recent[-(ROLLING_SAMPLES - 1):], dtype=np.float64)
+    series = pd.Series(np.concatenate([history, total]))
+    rolling = series.rolling(ROLLING_SAMPLES, min_periods=1).max().to_numpy()
+    out[ROLLING_COLUMN] = rolling[len(history):]
+    fresh = total[~np.isnan(total)]
+    recent = (recent + fresh.tolist())[-ROLLING_SAMPLES:]
+    end = out.iloc[-1]
+    state = (end["id"], int(end["time"]), *[int(end[f]) for f in motion], recent, samples + len(fresh))
+    return out, state
+
 
+def _navigation_update(order: tuple[str, ...], carry: tuple[str, ...]):
     def update(
         key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(list(order), kind="mergesort", na_position="first")
-        n = len(pdf)
-        t = pdf["time"].to_numpy(np.int64)
-        cur = {f: pdf[f].to_numpy(np.int64) for f in motion}
-        if state.exists:
-            last = state.get
-            prev_t = np.concatenate([[last[1]], t[:-1]])
-            prev = {
-                f: np.concatenate([[last[2 + i]], cur[f][:-1]]) for i, f in enumerate(motion)
-            }
-            recent, samples = list(last[-2] or []), int(last[-1] or 0)
-            paired = np.ones(n, dtype=bool)
-        else:
-            prev_t = np.concatenate([[0], t[:-1]])
-            prev = {f: np.concatenate([[0], cur[f][:-1]]) for f in motion}
-            recent, samples = [], 0
-            paired = np.arange(n) > 0
-        dt = t - prev_t
-        out = pdf[list(carry)].copy()
-        squares = np.zeros(n)
-        for axis, pos, vel in zip(AXES, POSITION_FIELDS, VELOCITY_FIELDS):
-            a, b = cur[pos], prev[pos]
-            moved = _exact(a - b, a.astype(float) - b)
-            v, w = cur[vel], prev[vel]
-            predicted = _exact(dt * (v + w), (t.astype(float) - prev_t) * (v.astype(float) + w)) / 2.0
-            err = np.where(paired, moved - predicted, np.nan)
-            out[f"nav_error_{axis}"] = err
-            squares = squares + err * err
-        total = np.sqrt(squares)
-        out["nav_total_error"] = total
-        history = np.array(recent[-(ROLLING_SAMPLES - 1):], dtype=np.float64)
-        series = pd.Series(np.concatenate([history, total]))
-        rolling = series.rolling(ROLLING_SAMPLES, min_periods=1).max().to_numpy()
-        out[ROLLING_COLUMN] = rolling[len(history):]
-        fresh = total[~np.isnan(total)]
-        recent = (recent + fresh.tolist())[-ROLLING_SAMPLES:]
-        last_row = pdf.iloc[-1]
-        state.update(
-            (
-                last_row["id"],
-                int(last_row["time"]),
-                *[int(last_row[f]) for f in motion],
-                recent,
-                samples + len(fresh),
-            )
-        )
-        yield out
+        out, after = navigation_step(pdf, order, state.get if state.exists else None)
+        state.update(after)
+        yield out[[*carry, *ERROR_COLUMNS, ROLLING_COLUMN]]
 
     return update
 
