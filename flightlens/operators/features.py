@@ -103,10 +103,12 @@ def feature_maps(store: DataFrame) -> DataFrame:
 def lookup_features(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Per request, all stored features of the requested id; null for unknown or null ids.
 
-    A left join of requests with the per-id maps.  Adaptive execution broadcasts the maps when
-    they are small at run time and splits an id requested very often across tasks otherwise.
+    The store is first reduced to the requested ids, so only their features are gathered.  Adaptive
+    execution broadcasts the maps when they are small at run time and splits an id requested very
+    often across tasks otherwise.
     """
-    return requests.join(feature_maps(store), "id", "left").select(
+    wanted = store.join(requests.select("id").distinct(), "id", "left_semi")
+    return requests.join(feature_maps(wanted), "id", "left").select(
         "request_id", "id", "features"
     )
 

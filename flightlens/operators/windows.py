@@ -12,7 +12,7 @@ plane, slot and task, and only small slot summaries fan out to the windows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_MS = 60_000
@@ -80,25 +80,37 @@ def sliding_window_max_error(
     """Every event stamped with its plane's worst total error in each window it belongs to.
 
     The maximum is written on every event of the window, earlier ones included; it is not a
-    trailing per-event maximum.  Window maxima come from slot summaries; each window is listed
-    once per slot it covers and joined to the events of that slot, so events are shuffled once
-    and expand to one row per window only in the join output.
+    trailing per-event maximum.
     """
+    return stamped_events(errors, slot_summaries(errors, slide), size, slide)
+
+
+def stamped_events(
+    events: DataFrame, slots: DataFrame, size: int = WINDOW_MS, slide: int = SLIDE_MS
+) -> DataFrame:
+    """Events with each of their windows and its maximum, from slot summaries ``planeCode, _slot, _max``.
+
+    A slot has one row with the maxima of all windows that hold it, so the join carries no more rows
+    than there are slots and events; an event expands to a row per window only after it.
+    """
+    w = Window.partitionBy("planeCode").orderBy("_slot")
     n = _windows_per_event(size, slide)
-    windows = plane_window_max(errors, size, slide)
-    first_slot = F.floor(F.col("window_start") / F.lit(slide)).cast("long")
-    per_slot = windows.select(
-        "planeCode",
-        F.explode(F.sequence(first_slot, first_slot + (n - 1))).alias("_slot"),
-        "window_start",
-        "window_end",
-        F.col("max_error").alias("nav_max_error_10sec"),
-    )
+    windows = [
+        F.struct(
+            ((F.col("_slot") - back) * slide).alias("window_start"),
+            ((F.col("_slot") - back) * slide + size).alias("window_end"),
+            F.max("_max").over(w.rangeBetween(-back, n - 1 - back)).alias("nav_max_error_10sec"),
+        )
+        for back in range(n)
+    ]
+    maxima = slots.select("planeCode", "_slot", F.array(*windows).alias("_windows"))
     replaced = {"window_start", "window_end", "nav_max_error_10sec"}
-    events = errors.select(
-        *[c for c in errors.columns if c not in replaced], slot_of("time", slide).alias("_slot")
+    columns = [c for c in events.columns if c not in replaced]
+    return (
+        events.select(*columns, slot_of("time", slide).alias("_slot"))
+        .join(maxima, ["planeCode", "_slot"])
+        .select(*columns, F.inline("_windows"))
     )
-    return events.join(per_slot, ["planeCode", "_slot"], "inner").drop("_slot")
 
 
 def suppress_warmup(

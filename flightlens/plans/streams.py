@@ -64,7 +64,7 @@ def stream_plane_window_max(spark: SparkSession, folder: str) -> DataFrame:
     """Per-plane, per-window counts and worst totals kept current from the enriched stream."""
     root, _, schema = _errors(spark, folder)
     enriched = io.folder_stream(spark, f"{root}/enriched", schema)
-    io.run(jobs.start_slot_summaries(enriched, f"{root}/slots", f"{root}/_checkpoints/slots", fields=None))
+    io.run(jobs.start_slot_summaries(enriched, f"{root}/slots", f"{root}/_checkpoints/slots"))
     return jobs.current_windows(spark, f"{root}/slots")
 
 
@@ -73,7 +73,7 @@ def stream_sliding_window_max(spark: SparkSession, folder: str) -> DataFrame:
     root, _, schema = _errors(spark, folder)
     enriched = io.folder_stream(spark, f"{root}/enriched", schema)
     io.run(jobs.start_slot_summaries(enriched, f"{root}/slots", f"{root}/_checkpoints/slots"))
-    return jobs.current_window_events(spark, f"{root}/slots").select(
+    return jobs.current_window_events(spark, f"{root}/slots", spark.read.parquet(f"{root}/enriched")).select(
         "planeCode", "window_start", "window_end", "id", "time", "nav_total_error",
         "nav_max_error_10sec",
     )

@@ -47,37 +47,30 @@ def start_slot_summaries(
     enriched: DataFrame,
     path: str,
     checkpoint: str,
-    fields: tuple[str, ...] | None = ("id", "time", "nav_total_error"),
     trigger: dict | None = None,
     on_batch=None,
     slide: int = windows.SLIDE_MS,
 ) -> StreamingQuery:
-    """Keep per plane and 5-second slot the event count, worst total and (with ``fields``) the
-    events, current in an update-mode changelog.
+    """Keep per plane and 5-second slot the event count and worst total current (a changelog).
 
-    State is one row per plane and slot, not one per window: every event of a slot belongs to the
-    same windows, so window results are derived from the current slots when read
+    State is one small row per plane and slot, not one per window or event: every event of a slot
+    belongs to the same windows, so window results are derived from the current slots when read
     (``current_windows`` / ``current_window_events``).  Late rows update their slot, and so every
     window that holds it.
     """
-    aggs = [F.count(F.lit(1)).alias("_n"), F.max("nav_total_error").alias("_max")]
-    if fields:
-        aggs.append(F.collect_list(F.struct(*fields)).alias("events"))
-    slots = enriched.groupBy("planeCode", windows.slot_of("time", slide).alias("_slot")).agg(*aggs)
-    return io.start_changelog(slots, path, checkpoint, trigger, on_batch=on_batch)
+    return io.start_changelog(
+        windows.slot_summaries(enriched, slide), path, checkpoint, trigger, on_batch=on_batch
+    )
 
 
 def current_windows(spark: SparkSession, path: str) -> DataFrame:
     """Per plane and window: event count and worst total, from the current slot changelog."""
-    slots = io.read_changelog(spark, path, ["planeCode", "_slot"])
-    return windows.windows_from_slots(slots.select("planeCode", "_slot", "_n", "_max"))
+    return windows.windows_from_slots(io.read_changelog(spark, path, ["planeCode", "_slot"]))
 
 
-def current_window_events(spark: SparkSession, path: str) -> DataFrame:
-    """Every event of the current slot changelog stamped with each of its windows' maximum."""
-    slots = io.read_changelog(spark, path, ["planeCode", "_slot"])
-    events = slots.select("planeCode", F.inline("events"))
-    return windows.sliding_window_max_error(events)
+def current_window_events(spark: SparkSession, path: str, enriched: DataFrame) -> DataFrame:
+    """Every enriched event stamped with each of its windows' maximum, from the current slots."""
+    return windows.stamped_events(enriched, io.read_changelog(spark, path, ["planeCode", "_slot"]))
 
 
 def start_error_histogram(enriched: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -99,44 +92,68 @@ def start_feature_upsert(
     spark: SparkSession, store: DataFrame, writes: DataFrame, store_dir: str, checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Apply a stream of feature writes to the store, writing the store after each batch.
+    """Apply a stream of feature writes to the store, which is kept as a base and a log of changes.
 
-    Version ``v=0`` is the initial store (written when ``store_dir`` has none yet); micro-batch
-    ``b`` reads version ``b`` and writes version ``b + 1`` as a new attempt folder.  A batch
-    replayed after a failure writes the same rows again; readers merge attempts by key, so the
-    store is unchanged.  Nothing is overwritten or removed.
+    Each micro-batch appends the latest write per id and feature to the log, and nothing else.  As
+    the write with the largest ``seq`` wins wherever it stands, a batch that is written twice, or
+    once in part and then in full, changes nothing.  ``store`` becomes the base on the first start.
+    Read the store with ``latest_store``; ``compact_store`` keeps the log short.
     """
-    if not _has_version(spark, store_dir, 0):
-        store.select(*features.STORE_COLUMNS).write.parquet(f"{store_dir}/v=0/attempt=initial")
+    if _bases(spark, store_dir) is None:
+        _write_base(store.select(*features.STORE_COLUMNS), store_dir, through=-1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = _version(spark, store_dir, batch_id)
-        merged = features.upsert_features(current, batch)
-        merged.write.parquet(f"{store_dir}/v={batch_id + 1}/attempt={uuid.uuid4().hex}")
+        winners = features.upsert_features(batch.limit(0), batch)
+        winners.write.parquet(io.attempt_path(f"{store_dir}/log", batch_id))
 
     writer = writes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or io.AVAILABLE_NOW)).start()
 
 
-def _has_version(spark: SparkSession, store_dir: str, v: int) -> bool:
-    try:
-        spark.read.parquet(f"{store_dir}/v={v}").limit(1).collect()
-    except AnalysisException:
-        return False
-    return True
+def latest_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The store with all changes applied."""
+    base, log = _base_and_log(spark, store_dir)
+    return features.upsert_features(base, log) if log is not None else base
 
 
-def _version(spark: SparkSession, store_dir: str, v: int) -> DataFrame:
-    """One store version; repeated attempts hold the same rows and collapse per key."""
-    rows = spark.read.parquet(f"{store_dir}/v={v}")
-    return rows.dropDuplicates(["id", "feature"]).select(*features.STORE_COLUMNS)
+def compact_store(spark: SparkSession, store_dir: str) -> None:
+    """Write a new base that holds the log up to its last batch but one.
 
+    The last batch may still be being written.  Readers take the newest base that is complete;
+    older bases and the log stay where they are.
+    """
+    base, log = _base_and_log(spark, store_dir)
+    through = None if log is None else log.agg(F.max("batch")).first()[0]
+    if through is not None:
+        applied = features.upsert_features(base, log.where(F.col("batch") < through))
+        _write_base(applied, store_dir, through - 1)
+
+
+def _base_and_log(spark: SparkSession, store_dir: str) -> tuple[DataFrame, DataFrame | None]:
+    through, path = _bases(spark, store_dir).orderBy(F.desc("through"), "path").first()
+    base = spark.read.parquet(f"{store_dir}/base/{path}")
+    log = _read_if_written(spark, f"{store_dir}/log")
+    return base, None if log is None else log.where(F.col("batch") > through)
 
-def latest_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The newest version of a store written by ``start_feature_upsert``."""
-    versions = spark.read.parquet(store_dir)
-    newest = versions.agg(F.max("v")).first()[0]
-    return _version(spark, store_dir, newest)
+
+def _bases(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """``through, path`` of the complete bases: the last log batch each holds, and its folder."""
+    return _read_if_written(spark, f"{store_dir}/bases")
+
+
+def _write_base(store: DataFrame, store_dir: str, through: int) -> None:
+    """Write a base into a folder of its own, then list it, so that a broken write is never read."""
+    path = uuid.uuid4().hex
+    store.write.parquet(f"{store_dir}/base/{path}")
+    listed = store.sparkSession.range(1).select(F.lit(through).cast("long").alias("through"), F.lit(path).alias("path"))
+    listed.write.mode("append").parquet(f"{store_dir}/bases")
+
+
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:  # no such folder, or no file in it yet
+        return None
 
 
 def parsed_message_stream(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -205,7 +222,7 @@ class NavErrorStreamJob:
     2. ``errors``: valid NAV events through the per-plane state, appended to ``enriched``;
     3. ``windows``: 60-second windows sliding by 5 seconds over ``enriched``, kept current in
        ``windows``; after each batch the state of every plane is written to ``snapshots`` and the
-       first ten window rows are logged as a preview.
+       first ten slots that the batch changed are logged as a preview.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -237,16 +254,13 @@ class NavErrorStreamJob:
 
     def start_windows(self, enriched_schema, trigger: dict | None = None) -> StreamingQuery:
         enriched = io.folder_stream(self.spark, self.path("enriched"), enriched_schema)
-        fields = (*MESSAGE_KEY, "id", "time", "nav_total_error", "nav_Mean_Error_5_samples")
-
         def after_batch(batch: DataFrame, batch_id: int) -> None:
             self.snapshot().write.parquet(io.attempt_path(self.path("snapshots"), batch_id))
-            preview = current_windows(self.spark, self.path("windows"))
-            for row in preview.orderBy("planeCode", "window_start").limit(10).collect():
-                log.info("window %s", row.asDict())
+            for row in batch.orderBy("planeCode", "_slot").limit(10).collect():
+                log.info("slot %s", row.asDict())
 
         return start_slot_summaries(
-            enriched, self.path("windows"), self.path("_checkpoints/windows"), fields=fields,
+            enriched, self.path("windows"), self.path("_checkpoints/windows"),
             trigger=trigger, on_batch=after_batch,
         )
 
@@ -279,7 +293,8 @@ class NavErrorStreamJob:
 
         ``origin`` defaults to the earliest enriched event time.
         """
+        enriched = self.spark.read.parquet(self.path("enriched"))
         if origin is None:
-            origin = windows.earliest_time(self.spark.read.parquet(self.path("enriched")))
-        rows = current_window_events(self.spark, self.path("windows"))
+            origin = windows.earliest_time(enriched)
+        rows = current_window_events(self.spark, self.path("windows"), enriched)
         return windows.suppress_warmup(rows, origin if origin is not None else 0, warmup)

@@ -180,9 +180,25 @@ def test_feature_upsert_stream_resumes_without_double_applying(spark, tmp_path):
         writes.where(cond).coalesce(1).write.mode("append").parquet(landing)
         stream = io.folder_stream(spark, landing, schema).select("id", "feature", "value", "seq")
         io.run(jobs.start_feature_upsert(spark, store, stream, store_dir, ck))
-    got = jobs.latest_store(spark, store_dir).collect()
-    want = features.upsert_features(store, writes).collect()
-    assert normalise(got) == normalise(want)
+        # The log grows by the batch's own writes only.
+        log = spark.read.parquet(f"{store_dir}/log").where(F.col("batch") == i)
+        assert log.count() == features.upsert_features(store.limit(0), writes.where(cond)).count()
+    want = normalise(features.upsert_features(store, writes).collect())
+    assert normalise(jobs.latest_store(spark, store_dir).collect()) == want
+    jobs.compact_store(spark, store_dir)
+    assert normalise(jobs.latest_store(spark, store_dir).collect()) == want
+
+
+def test_a_broken_first_write_of_the_store_is_repaired(spark, tmp_path):
+    """What a first start left behind before its base was complete is never read.  Rows are made up."""
+    columns = "id string, feature string, value string, seq long"
+    store = spark.createDataFrame([("a", "f", "1", 1), ("b", "f", "2", 2)], columns)
+    store_dir, landing = str(tmp_path / "store"), str(tmp_path / "writes")
+    store.limit(1).write.parquet(f"{store_dir}/base/broken-off")
+    spark.createDataFrame([("b", "f", "3", 9), ("b", "f", "0", 8)], columns).write.parquet(landing)
+    writes = spark.readStream.schema(columns).parquet(landing)
+    io.run(jobs.start_feature_upsert(spark, store, writes, store_dir, str(tmp_path / "ck")))
+    assert sorted(map(tuple, jobs.latest_store(spark, store_dir).collect())) == [("a", "f", "1", 1), ("b", "f", "3", 9)]
 
 
 def test_late_rows_update_their_windows(spark, tmp_path):
@@ -208,7 +224,7 @@ def test_late_rows_update_their_windows(spark, tmp_path):
     got = jobs.current_windows(spark, slots).collect()
     want = windows.plane_window_max(spark.read.parquet(enriched)).collect()
     assert normalise(got) == normalise(want)
-    stamped = jobs.current_window_events(spark, slots).select(
+    stamped = jobs.current_window_events(spark, slots, spark.read.parquet(enriched)).select(
         "planeCode", "window_start", "id", "time", "nav_max_error_10sec"
     )
     batch = windows.sliding_window_max_error(spark.read.parquet(enriched)).select(
