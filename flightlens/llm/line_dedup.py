@@ -22,6 +22,7 @@ SHINGLE_CHARS = 8
 BANDS = 8
 ROWS = 3
 
+_KEYS = [f"band_{n}" for n in range(BANDS)]
 _NEWLINE = np.arange(256) == 0x0A
 
 
@@ -40,10 +41,14 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").dropna()
     lines = stored(
-        texts.mapInArrow(_hashed_lines, "doc_id long, line int, node long, bands array<long>"),
+        texts.mapInArrow(
+            _hashed_lines, "doc_id long, line int, node long, " + ", ".join(f"{b} long" for b in _KEYS)
+        ),
         "lines",
     )
-    buckets = shared_buckets(lines.select("node", "bands"))
+    # Equal lines are one node from the start.
+    distinct = lines.groupBy("node").agg(*[F.min(b).alias(b) for b in _KEYS])
+    buckets = shared_buckets(distinct.select("node", F.array(*_KEYS).alias("bands")))
     # One place of each line to compare is enough to read it.
     places = (
         lines.select("node", "doc_id", "line")
@@ -139,11 +144,9 @@ def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     part["doc_id"].take(pa.array(row)),
                     pa.array(number.astype(np.int32)),
                     pa.array(texts.span_hashes(starts, ends).view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.ravel()
-                    ),
+                    *map(pa.array, keys.T),
                 ],
-                ["doc_id", "line", "node", "bands"],
+                ["doc_id", "line", "node", *_KEYS],
             )
 
 

@@ -50,14 +50,3 @@ def band_keys(values: np.ndarray, bands: int) -> np.ndarray:
     for k in range(rows):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, k::rows][:, :bands])
     return keys.view(np.int64)
-
-
-def chosen_keys(values: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """Keys of ``bands`` bands, each made of ``rows`` random places of a signature."""
-    order = np.argsort(
-        mix(np.arange(1, bands * values.shape[1] + 1, dtype=np.uint64)).reshape(bands, -1), axis=1
-    )
-    keys = np.zeros((len(values), bands), np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)
-    for k in range(rows):
-        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, order[:, k]])
-    return keys.view(np.int64)

@@ -7,27 +7,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm import minhash
 from flightlens.llm.components import connected_components
 from flightlens.llm.storage import rows_that_may_match, stored
 
-#: Where the first bands leave a bucket in several parts, its nodes are filed again under narrower
-#: bands: their number, the places of the signature to draw from, and how likely one band is to
-#: hold a pair that is just similar enough.  The bands share places, so these are many: with few, a
-#: pair that agrees in fewer of them than usual would miss every band.
-NARROW_BANDS = 160
-NARROW_PLACES = 1280
-NARROW_CHANCE = 0.08
+#: Slots in which the elements of open sets are counted.
+SLOTS = 1 << 20
+#: Sizes of sets are told apart in steps of this ratio.
+SIZE_STEP = 1.02
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """``bucket, node, weight`` of the buckets with two nodes or more, from ``node, bands``.
 
-    A node may come with several equal rows; they count as one node.
-    ``weight`` is how many nodes share buckets with the node.  The text that a family of near
+    Each node has one row.  ``weight`` is how many nodes share buckets with the node.  The text that a family of near
     copies was made from is closer to each copy than they are to each other, so it has the most.
     """
     entries = bands.select("node", F.explode("bands").alias("bucket"))
@@ -36,7 +31,7 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
         .where("low <> high")
     )
-    entries = stored(entries.join(shared.select("bucket", "n"), "bucket").distinct(), "buckets")
+    entries = stored(entries.join(shared.select("bucket", "n"), "bucket"), "buckets")
     weights = entries.groupBy("node").agg(F.sum("n").alias("weight"))
     return stored(entries.drop("n").join(weights, "node"), "buckets")
 
@@ -56,59 +51,115 @@ def similar_components(
     Each bucket is searched as a star: its node of most weight is compared with the others, which
     are fewer pairs than nodes.  Where this leaves the others in one component, no further pair of
     the bucket can matter.  The nodes of the remaining buckets are somewhat similar, but mostly not
-    enough; they are filed under narrower bands, which few but the pairs in question share, and
-    these buckets are searched with 1, 8, 64, ... nodes as centres, without the nodes already
-    compared and only for pairs from different components, until none is left.
+    enough.  ``_open_pairs`` finds every pair of them that can still be similar enough.
     """
     heaviest = buckets.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("centre"))
     stars = buckets.join(heaviest, "bucket").where("node <> centre.node")
     links = stored(confirmed(_pairs(stars, "centre.node")), "links")
     components = connected_components(links)
-    rest = _unsettled(stars, components)
-    if rest.isEmpty():
+    nodes = stored(_unsettled(stars, components).select("node", "component").distinct(), "open")
+    if nodes.isEmpty():
         return components
-    nodes = rest.select("node").distinct()
-    narrow = sets_of(nodes).mapInArrow(_narrow_bands(percent), "node long, bands array<long>")
-    rest, centres = _unsettled(shared_buckets(narrow), components), 1
-    while not rest.isEmpty():
-        # Nodes of a bucket's smaller components come first: each may link to the large one.
-        family = F.count("*").over(Window.partitionBy("bucket", "component"))
-        order = Window.partitionBy("bucket").orderBy("family", F.desc("weight"), "node")
-        ranked = rest.withColumn("family", family).withColumn("place", F.row_number().over(order))
-        first = ranked.where(F.col("place") <= centres).select(
-            "bucket",
-            F.col("node").alias("centre"),
-            F.col("component").alias("of_centre"),
-            F.col("place").alias("place_of_centre"),
-        )
-        stars = ranked.join(first, "bucket").where(
-            "place > place_of_centre and component <> of_centre"
-        )
-        found = stored(confirmed(_pairs(stars, "centre")), "links")
-        if not found.isEmpty():
-            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            components = connected_components(known.unionByName(found))
-        rest = _unsettled(ranked.where(F.col("place") > centres), components)
-        centres *= 8
-    return components
-
-
-def _narrow_bands(percent: int) -> Callable:
-    rows = round(math.log(NARROW_CHANCE) / math.log(percent / 100)) if percent < 100 else 32
+    found = stored(confirmed(_open_pairs(nodes, sets_of, percent)), "links")
+    if found.isEmpty():
+        return components
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.unionByName(found))
+
+
+def _open_pairs(
+    nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int
+) -> DataFrame:
+    """Pairs ``a, b`` of ``node, component`` that may be similar enough, from different components.
+
+    No pair that is similar enough is missing.  All sets are put in one order, rare elements first.
+    The first element that two sets share then bounds how many they can share: what is left of
+    either set from there on.  So a set is filed under its first few elements only, and from each
+    place follows the largest partner that it still allows.  In a family of near copies that differ
+    by elements of their own, these come first, and the common ones come too late to be filed.
+
+    Sets are filed by element and size.  The larger set of a pair looks for the smaller one.  Where one
+    component fills most of a file, its members are compared with the others alone.
+    """
+    counts = np.zeros(SLOTS, np.int64)
+    slots = sets_of(nodes.select("node")).mapInArrow(_slot_counts, "slot int, n long")
+    table = slots.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # at most ``SLOTS`` rows
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    entries = stored(
+        sets_of(nodes.select("node")).mapInArrow(
+            _first_elements(percent, counts.astype(np.int32)), "element long, node long, size int, largest int"
+        ),
+        "elements",
+    )
+    several = entries.groupBy("element").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    entries = entries.join(several.where("low <> high").select("element"), "element").join(nodes, "node")
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+    smallest = F.ceil(F.col("size") * percent / 100)
+    most = F.least("size", "largest")
+    looks = entries.where(smallest <= most).withColumn("step", F.explode(F.sequence(step(smallest), step(most))))
+    listed = entries.where("largest >= size").withColumn("step", step(F.col("size")))
+    filed = stored(
+        looks.withColumn("looks", F.lit(True)).unionByName(listed.withColumn("looks", F.lit(False))), "filed"
+    )
+    file = ["element", "step"]
+    shares = filed.groupBy(*file, "component").agg(F.count("*").alias("n"))
+    main = shares.groupBy(*file).agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
+    filed = stored(filed.join(main.where("parts > 1").drop("parts"), file), "filed")
+    of_main = F.col("component") == F.col("main")
+    looking, others = filed.where("looks"), filed.where("not looks")
+    names = {"node": "other", "size": "other_size", "largest": "other_largest", "component": "other_component"}
+    pairs = [
+        looking.where(mine).join(others.where(theirs).drop("main", "looks").withColumnsRenamed(names), file)
+        for mine, theirs in ((~of_main, F.lit(True)), (of_main, ~of_main))
+    ]
+    allowed = "component <> other_component and other_size <= least(size, largest) and size <= other_largest"
+    pair = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
+    return pairs[0].where(allowed).unionByName(pairs[1].where(allowed)).select(*pair).distinct()
+
+
+def _slots(elements: np.ndarray) -> np.ndarray:
+    return (elements.view(np.uint64) >> np.uint64(20)).astype(np.int64) % SLOTS
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many elements fall into each slot."""
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_slots(batch["elements"].flatten().to_numpy()), minlength=SLOTS)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
+
+
+def _first_elements(percent: int, counts: np.ndarray) -> Callable:
+    """The elements of each set under which a set that is similar enough can be found."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 500):  # bounds the memory for signatures
-                part = batch.slice(start, 500)
-                sets = part["elements"]
-                lengths = np.append(0, np.cumsum([len(s) for s in sets]))
-                values = sets.flatten().to_numpy().view(np.uint64)
-                places = minhash.signatures(values, lengths, NARROW_PLACES)
-                keys = minhash.chosen_keys(places, NARROW_BANDS, rows)
-                offsets = np.arange(len(part) + 1, dtype=np.int32) * NARROW_BANDS
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                elements = part["elements"].flatten().to_numpy()
+                sizes = part["elements"].value_lengths().to_numpy().astype(np.int64)
+                row = np.repeat(np.arange(len(part)), sizes)
+                common = counts[_slots(elements)]
+                order = np.lexsort((elements, common, row))
+                place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                size = sizes[row]
+                # Two sets of sizes m and n are similar enough if they share
+                # percent * (m + n) / (100 + percent) elements; ``left`` is what they can still share.
+                left = size - place
+                largest = left * (100 + percent) // percent - size
+                kept = (left * 100 >= size * percent) & (common[order] > 1)
                 yield pa.RecordBatch.from_arrays(
-                    [part["node"], pa.ListArray.from_arrays(offsets, keys.ravel())],
-                    ["node", "bands"],
+                    [
+                        pa.array(elements[order][kept]),
+                        part["node"].take(pa.array(row[kept])),
+                        pa.array(size[kept].astype(np.int32)),
+                        pa.array(largest[kept].astype(np.int32)),
+                    ],
+                    ["element", "node", "size", "largest"],
                 )
 
     return file

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 #: Text bytes hashed at a time; a longer text is hashed alone.
 CHUNK_BYTES = 250_000
+#: Texts hashed at a time, as what is kept for each text can take more room than a short text.
+CHUNK_ROWS = 1_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C1B  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -54,13 +56,14 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``CHUNK_BYTES`` of text each, so memory stays bounded."""
+    """Slices of a batch with about ``CHUNK_BYTES`` of text and at most ``CHUNK_ROWS`` rows each."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = total[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(total, before + CHUNK_BYTES, "right")))
+        stop = min(stop, start + CHUNK_ROWS)
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -4,8 +4,7 @@ import itertools
 import random
 import re
 
-import numpy as np
-import pyarrow as pa
+import pytest
 
 from flightlens.llm import line_dedup, near_dedup, similarity
 from flightlens.llm.components import connected_components
@@ -88,17 +87,31 @@ def test_lines_equal_brute_force(spark):
     assert line_dedup.without_repeated_lines(df.where("false")).count() == 0
 
 
-def test_narrow_bands_hold_pairs_at_the_threshold():
-    rng = np.random.default_rng(5)
-    file = similarity._narrow_bands(85)
-    for _ in range(6):
-        values = rng.integers(-(2**63), 2**63, (500, 400))
-        keys = []
-        for own in (values[:, :370], np.delete(values, np.s_[340:370], axis=1)):  # 340 of 400 shared
-            sets = pa.array(list(own), pa.list_(pa.int64()))
-            (batch,) = file([pa.RecordBatch.from_arrays([pa.array(range(500)), sets], ["node", "elements"])])
-            keys.append(batch["bands"].flatten().to_numpy().reshape(500, -1))
-        assert (keys[0] == keys[1]).any(axis=1).all()
+@pytest.mark.parametrize("percent", [80, 85])
+def test_open_pairs_miss_no_similar_sets(spark, percent):
+    """A large family just below the threshold, pairs around it, sizes from one up, and copies."""
+    rng = random.Random(percent)
+    sets = []
+    for base_size, members, edits in ((120, 150, 16), (100, 40, 9), (60, 30, 8), (12, 30, 2), (3, 9, 1)):
+        base = rng.sample(range(10**9), base_size)
+        for _ in range(members):
+            own = set(base) - set(rng.sample(base, rng.randint(edits // 2, edits)))
+            own |= {rng.randrange(rng.choice([300, 10**9])) for _ in range(rng.randint(0, edits))}
+            sets.append(own)
+    # Elements are hashes, so they spread over all 64 bits.
+    rows = [(k, k % 7, [(e * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for e in own]) for k, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node long, component long, elements array<long>")
+    found = similarity._open_pairs(
+        table.select("node", "component"), lambda nodes: table.select("node", "elements").join(nodes, "node"), percent
+    )
+    found = {tuple(r) for r in found.collect()}
+    want = {
+        (a, b)
+        for a, b in itertools.combinations(range(len(sets)), 2)
+        if a % 7 != b % 7 and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    }
+    assert want and want <= found
+    assert len(found) < 0.3 * len(sets) ** 2 / 2
 
 
 def test_components_of_a_long_chain(spark):
