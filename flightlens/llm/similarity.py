@@ -15,8 +15,8 @@ from flightlens.llm.storage import rows_that_may_match, stored
 
 #: Slots in which the elements of open sets are counted.
 SLOTS = 1 << 20
-#: Sizes of sets are told apart in steps of this ratio.
-SIZE_STEP = 1.02
+#: Sizes of sets are told apart in steps of this ratio; a set looks for partners in one to three steps.
+SIZE_STEP = 1.12
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
@@ -78,8 +78,8 @@ def _open_pairs(
     place follows the largest partner that it still allows.  In a family of near copies that differ
     by elements of their own, these come first, and the common ones come too late to be filed.
 
-    Sets are filed by element and size.  The larger set of a pair looks for the smaller one.  Where one
-    component fills most of a file, its members are compared with the others alone.
+    Sets are filed by element and size.  The larger set of a pair looks for the smaller one.  Members
+    of the component that has most of an element's sets are compared with the others alone.
     """
     counts = np.zeros(SLOTS, np.int64)
     slots = sets_of(nodes.select("node")).mapInArrow(_slot_counts, "slot int, n long")
@@ -92,27 +92,25 @@ def _open_pairs(
         "elements",
     )
     several = entries.groupBy("element").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    entries = entries.join(several.where("low <> high").select("element"), "element").join(nodes, "node")
+    entries = entries.join(several.where("low <> high").select("element"), "element")
+    entries = stored(entries.join(nodes, "node"), "elements")
+    shares = entries.groupBy("element", "component").agg(F.count("*").alias("n"))
+    main = shares.groupBy("element").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
+    entries = entries.join(main.where("parts > 1").drop("parts"), "element")
 
     def step(size: Column) -> Column:
         return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
 
     smallest = F.ceil(F.col("size") * percent / 100)
     most = F.least("size", "largest")
-    looks = entries.where(smallest <= most).withColumn("step", F.explode(F.sequence(step(smallest), step(most))))
+    looking = entries.where(smallest <= most).withColumn("step", F.explode(F.sequence(step(smallest), step(most))))
     listed = entries.where("largest >= size").withColumn("step", step(F.col("size")))
-    filed = stored(
-        looks.withColumn("looks", F.lit(True)).unionByName(listed.withColumn("looks", F.lit(False))), "filed"
-    )
-    file = ["element", "step"]
-    shares = filed.groupBy(*file, "component").agg(F.count("*").alias("n"))
-    main = shares.groupBy(*file).agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts"))
-    filed = stored(filed.join(main.where("parts > 1").drop("parts"), file), "filed")
     of_main = F.col("component") == F.col("main")
-    looking, others = filed.where("looks"), filed.where("not looks")
     names = {"node": "other", "size": "other_size", "largest": "other_largest", "component": "other_component"}
     pairs = [
-        looking.where(mine).join(others.where(theirs).drop("main", "looks").withColumnsRenamed(names), file)
+        looking.where(mine)
+        .drop("main")
+        .join(listed.where(theirs).drop("main").withColumnsRenamed(names), ["element", "step"])
         for mine, theirs in ((~of_main, F.lit(True)), (of_main, ~of_main))
     ]
     allowed = "component <> other_component and other_size <= least(size, largest) and size <= other_largest"
