@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.storage import stored
-from flightlens.llm.tokens import WordTokenizer
+from flightlens.llm.tokens import word_tokenizer
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, place long"
 
@@ -22,7 +22,7 @@ def packed_documents(
 ) -> DataFrame:
     """Place every document in a sequence of at most ``capacity`` tokens, in few sequences.
 
-    ``tokenizer`` is the path of a tokenizer file that ``WordTokenizer`` reads, on each executor.
+    ``tokenizer`` is the path of a tokenizer file that ``tokens.WordTokenizer`` reads, on each executor.
     A document's tokens are its text's ids, then ``end_id``.  Longer documents are cut into pieces
     of ``capacity`` tokens and a rest; no other document is cut.  Returns a row for each piece:
     ``doc_id, piece`` (from 0), ``start`` (tokens of its document before it), ``length``,
@@ -107,7 +107,7 @@ class Plan:
 
 def _pieces(path: str, capacity: int, end_id: int) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = word_tokenizer(path)
         task, end = TaskContext.get().partitionId(), end_id.to_bytes(4, "little")
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import struct
 import unicodedata
+from functools import lru_cache
 
-#: Words whose tokens are remembered in a task, at most (about 100 MB).
-REMEMBERED_WORDS = 500_000
+#: Words in each of the two generations that a word cache remembers (about 80 MB each, at most).
+REMEMBERED_WORDS = 400_000
 #: ASCII marks that never belong to a word; an apostrophe may.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Letters whose lower case depends on their place or has several characters.
@@ -21,17 +22,24 @@ _BYTE_LETTERS = {
 
 
 class WordCache(dict):
-    """What ``encode`` gives for each word; forgets all words when it is full."""
+    """What ``encode`` gives for each word.
+
+    When it is full, its words become the older generation, and the older ones are forgotten.  A
+    word that is looked up again returns from there, so frequent words stay.
+    """
 
     def __init__(self, encode) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, word: str):
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self.encode(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.encode(word)
         if len(word) <= 64:
+            if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
+                self.clear()
             self[word] = value
         return value
 
@@ -58,12 +66,13 @@ class WordTokenizer:
             raise ValueError(f"{path}: not a lower-casing byte-level tokenizer of single words")
 
     def _encoded(self, word: str) -> bytes:
-        if "<|" in word:  # may hold a special token
+        # It may hold a special token, or letters that change with their neighbours.
+        if "<|" in word or not _OWN_LOWER_CASE.isdisjoint(word):
             return self._plain(word)
         stem = word.rstrip(_MARKS)
         if stem and stem != word and stem[-1].isalpha():
             return self._words[stem] + self._words[word[len(stem) :]]
-        if not word.isalpha() or _OWN_LOWER_CASE.intersection(word):
+        if not word.isalpha():
             return self._plain(word)
         low = word.lower()
         if low != word:
@@ -77,3 +86,9 @@ class WordTokenizer:
         """The ids of a whole text as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
         return b"".join(map(self._words.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, with the words it has seen, shared by the tasks of a Python worker."""
+    return WordTokenizer(path)

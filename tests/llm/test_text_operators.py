@@ -255,3 +255,21 @@ def test_odd_tables(spark, data_root, name):
         got = token_counts.token_counts(table, tokenizer_file("piece_bpe_32k.model"))
     assert got.count() == table.count()
     assert got.where(F.col(got.columns[-1]).isNull()).count() == 0
+
+
+def test_word_by_word_ids_equal_the_tokenizer(monkeypatch):
+    from tokenizers import Tokenizer
+
+    from flightlens.llm import tokens
+
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)  # words are forgotten and come back
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, words = Tokenizer.from_file(path), tokens.WordTokenizer(path)
+    # Made-up words with letters that change with their neighbours, marks, accents and digits.
+    parts = ["BELLİ", "İ", "I", "Σ", "ΟΔΟΣ", "é", "é", "ß", "a", "The", "'s", "'", ",", ".",
+             "...", "$$", "-", "12", "中文", " ", " ", " ", " ", "\n", "\t", "<|", "<|endoftext|>"]
+    chosen = random.Random(4)
+    for _ in range(3000):
+        text = "".join(chosen.choices(parts, k=chosen.randint(1, 12)))
+        ids = np.frombuffer(words.ids(text), "<u4").tolist()
+        assert ids == encoder.encode(text, add_special_tokens=False).ids, ascii(text)
