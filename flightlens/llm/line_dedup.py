@@ -47,8 +47,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         "lines",
     )
     # Equal lines are one node from the start.
-    distinct = lines.groupBy("node").agg(*[F.min(b).alias(b) for b in _KEYS])
-    buckets = shared_buckets(distinct.select("node", F.array(*_KEYS).alias("bands")))
+    buckets = shared_buckets(lines.select("node", F.array(*_KEYS).alias("bands")))
     # One place of each line to compare is enough to read it.
     places = (
         lines.select("node", "doc_id", "line")

@@ -22,18 +22,19 @@ SIZE_STEP = 1.12
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """``bucket, node, weight`` of the buckets with two nodes or more, from ``node, bands``.
 
-    Each node has one row.  ``weight`` is how many nodes share buckets with the node.  The text that a family of near
-    copies was made from is closer to each copy than they are to each other, so it has the most.
+    A node may have several rows with the same bands.  ``weight`` is how many nodes share buckets
+    with the node.  The text that a family of near copies was made from is closer to each copy than
+    they are to each other, so it has the most.
     """
     entries = bands.select("node", F.explode("bands").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
-        .where("low <> high")
-    )
-    entries = stored(entries.join(shared.select("bucket", "n"), "bucket"), "buckets")
-    weights = entries.groupBy("node").agg(F.sum("n").alias("weight"))
-    return stored(entries.drop("n").join(weights, "node"), "buckets")
+    ends = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = stored(ends.where("low <> high").select("bucket"), "shared")
+    # Most buckets have a single node, so few entries are shuffled again.
+    several = rows_that_may_match(entries, "bucket", shared).distinct()
+    entries = stored(several.join(shared, "bucket"), "buckets")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"))
+    weights = entries.join(sizes, "bucket").groupBy("node").agg(F.sum("n").alias("weight"))
+    return stored(entries.join(weights, "node"), "buckets")
 
 
 def similar_components(
