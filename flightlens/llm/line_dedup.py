@@ -24,6 +24,8 @@ ROWS = 3
 
 _KEYS = [f"band_{n}" for n in range(BANDS)]
 _NEWLINE = np.arange(256) == 0x0A
+#: Bits that number the lines hashed together; ``chunks`` gives at most 1000.
+_ROW_BITS = 10
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -170,35 +172,41 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([nodes, content], ["node", "content"])
 
 
-def _shingle_sets(lines: pa.Array) -> list[np.ndarray]:
-    """The distinct character shingles of each line, sorted."""
+def _distinct_shingles(lines: pa.Array) -> np.ndarray:
+    """The distinct character shingles of at most 1024 lines, sorted by line.
+
+    The top 10 bits are the line's number, the others the first 54 bits of the shingle's hash.
+    """
     texts = Texts(lines)
     shingles, offsets = texts.character_shingles(texts.offsets[:-1], texts.offsets[1:], SHINGLE_CHARS)
-    return [np.unique(shingles[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    shingles >>= np.uint64(_ROW_BITS)
+    shingles |= row_of(offsets).astype(np.uint64) << np.uint64(64 - _ROW_BITS)
+    shingles.sort()
+    return shingles[np.diff(shingles, prepend=~shingles[:1]) != 0]
+
+
+def _per_line(shingles: np.ndarray, lines: int) -> np.ndarray:
+    """How many of ``_distinct_shingles`` each line has."""
+    return np.bincount((shingles >> np.uint64(64 - _ROW_BITS)).astype(np.int64), minlength=lines)
 
 
 def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "content"):
-            sets = _shingle_sets(part["content"])
-            lengths = np.append(0, np.cumsum([len(s) for s in sets])).astype(np.int32)
-            elements = pa.ListArray.from_arrays(lengths, np.concatenate(sets).view(np.int64))
+            shingles = _distinct_shingles(part["content"])
+            lengths = np.append(0, np.cumsum(_per_line(shingles, len(part)))).astype(np.int32)
+            elements = pa.ListArray.from_arrays(lengths, (shingles << np.uint64(_ROW_BITS)).view(np.int64))
             yield pa.RecordBatch.from_arrays([part["node"], elements], ["node", "elements"])
 
 
 def _similar_lines(percent: int) -> Callable:
-    def similar(a: np.ndarray, b: np.ndarray) -> bool:
-        if min(len(a), len(b)) * 100 < max(len(a), len(b)) * percent:
-            return False
-        both = np.sort(np.concatenate([a, b]))
-        shared = np.count_nonzero(both[1:] == both[:-1])
-        return shared * 100 >= (len(both) - shared) * percent
-
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "in_a"):
-                sets = zip(_shingle_sets(part["in_a"]), _shingle_sets(part["in_b"]), strict=True)
-                enough = pa.array([similar(a, b) for a, b in sets], pa.bool_())
-                yield part.select(["a", "b"]).filter(enough)
+                a, b = _distinct_shingles(part["in_a"]), _distinct_shingles(part["in_b"])
+                both = np.sort(np.concatenate([a, b]))
+                shared = _per_line(both[1:][both[1:] == both[:-1]], len(part))
+                united = _per_line(both, len(part)) - shared
+                yield part.select(["a", "b"]).filter(pa.array(shared * 100 >= united * percent))
 
     return confirm
