@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens import session
-from flightlens.operators import history, ingest
+from flightlens.operators import calibration, history, ingest
 from flightlens.operators import navigation as nav
 from flightlens.plans.ingest import NAV_ERROR_BATCH_JOB_SQL, PARSED_WITH_ARRIVAL_SQL
 from flightlens.schema import MESSAGE_KEY
@@ -56,6 +56,13 @@ def live_error_correction_job(spark: SparkSession, folder: str) -> DataFrame:
     return _written(history.live_error_corrections(valid), f"{root}/corrections")
 
 
+def velocity_calibration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How each plane's velocities have to be corrected, and what navigation error then remains."""
+    root = session.new_job_dir(spark, "velocity_calibration_job")
+    valid = landed_nav_messages(spark, folder, root)
+    return _written(calibration.velocity_calibration(valid), f"{root}/calibration")
+
+
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
     """Valid NAV messages of the capture, read as a stream."""
     schema = tables.flight_messages(spark, folder).schema
@@ -223,3 +230,38 @@ SELECT topic, kafka_partition, kafka_offset, id, planeCode, time,
 FROM ({PARSED_WITH_ARRIVAL_SQL})
 WHERE type = 'NAV' AND ({" OR ".join(f"{c} IS NULL" for c in nav.MOTION_FIELDS)})
 """
+
+
+def _samples_sql(axis: str) -> str:
+    return f"""SELECT planeCode, '{axis}' AS axis, CAST(dt AS DOUBLE) AS dt, move_{axis} AS move, u_{axis} AS u
+  FROM steps WHERE dt > 0 AND total <= {calibration.LARGEST_ERROR}"""
+
+
+_STEPS_SQL = ", ".join(
+    f"CAST(nav_{a} - lag(nav_{a}) OVER w AS DOUBLE) AS move_{a}, (v_{a} + lag(v_{a}) OVER w) / 2.0 AS u_{a}"
+    for a in "xyz"
+)
+
+VELOCITY_CALIBRATION_SQL = f"""
+WITH steps AS (
+  SELECT planeCode, time - lag(time) OVER w AS dt, {_total_sql("w")} AS total, {_STEPS_SQL}
+  FROM ({_VALID_SQL}) WINDOW w AS (PARTITION BY planeCode ORDER BY {_ORDER})
+),
+samples AS ({" UNION ALL ".join(_samples_sql(a) for a in "xyz")}),
+means AS (
+  SELECT *, sum(dt * dt * u) OVER g / sum(dt * dt) OVER g AS mean_u,
+    sum(dt * move) OVER g / sum(dt * dt) OVER g AS mean_v
+  FROM samples WINDOW g AS (PARTITION BY planeCode, axis)
+),
+fits AS (
+  SELECT planeCode, axis, any_value(mean_u) AS mean_u, any_value(mean_v) AS mean_v,
+    CASE WHEN count(*) >= 3 AND min(u) < max(u) THEN
+      sum(dt * (u - mean_u) * (move - dt * mean_v)) / sum(pow(dt * (u - mean_u), 2)) END AS scale
+  FROM means GROUP BY planeCode, axis
+)
+SELECT planeCode, axis, count(*) AS n_samples, any_value(scale) AS scale,
+  any_value(f.mean_v - scale * f.mean_u) AS drift,
+  sqrt(avg(pow(move - dt * u, 2))) AS rms_before,
+  sqrt(avg(pow(move - dt * (scale * (u - f.mean_u) + f.mean_v), 2))) AS rms_after
+FROM samples JOIN fits f USING (planeCode, axis) GROUP BY planeCode, axis
+"""
