@@ -18,6 +18,18 @@ def parse_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return parsing.parse_events(messages, "value", keep=(*MESSAGE_KEY, *keep))
 
 
+def parse_distinct_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``parse_events`` of a capture that may have read messages twice; copies count once.
+
+    Copies go after parsing, so the small typed rows are shuffled and not the messages' texts.  Only
+    a capture in fewer files than there are cores is dealt out first, or few cores would parse it.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if len(messages.inputFiles()) < cores:
+        messages = messages.repartition(cores)
+    return parse_events(messages, keep).dropDuplicates(list(MESSAGE_KEY))
+
+
 def with_blank_flag(events: DataFrame) -> DataFrame:
     """Add ``blank``: the event has ``id = ''`` and all other fields null."""
     return events.withColumn("blank", is_blank())

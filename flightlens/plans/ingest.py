@@ -14,6 +14,7 @@ from flightlens.operators import ingest
 from flightlens.operators import navigation as nav
 from flightlens.schema import DOUBLE_FIELDS, EVENT_FIELDS, EVENT_TYPES, LONG_FIELDS, MESSAGE_KEY
 from flightlens.sources import messages as msgs
+from flightlens.sources import tables
 
 ENRICHED_COLUMNS = (
     *MESSAGE_KEY,
@@ -37,26 +38,29 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     return msgs.read_capture(spark, folder).select(*msgs.MESSAGE_COLUMNS)
 
 
+def parsed_capture(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The captured topic as typed events, one for each message, with the ``keep`` columns."""
+    return ingest.parse_distinct_events(msgs.from_capture(tables.flight_messages(spark, folder)), keep)
+
+
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each message as a typed 17-field flight event, blank when unreadable."""
-    return ingest.parse_events(msgs.read_capture(spark, folder))
+    return parsed_capture(spark, folder)
 
 
 def blank_invalid_events(spark: SparkSession, folder: str) -> DataFrame:
     """Per message, whether its event came out blank."""
-    return ingest.with_blank_flag(ingest.parse_events(msgs.read_capture(spark, folder))).select(
-        *MESSAGE_KEY, "blank"
-    )
+    return ingest.with_blank_flag(parsed_capture(spark, folder)).select(*MESSAGE_KEY, "blank")
 
 
 def message_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: messages, blanks, events per type and NAV rejects."""
-    return ingest.message_quality(ingest.parse_events(msgs.read_capture(spark, folder)))
+    return ingest.message_quality(parsed_capture(spark, folder))
 
 
 def late_nav_messages(spark: SparkSession, folder: str) -> DataFrame:
     """NAV messages arriving after a later-timed event of the same plane."""
-    events = ingest.parse_events(msgs.read_capture(spark, folder), keep=("arrival_ts",))
+    events = parsed_capture(spark, folder, keep=("arrival_ts",))
     return ingest.late_nav_messages(events)
 
 
@@ -68,7 +72,7 @@ def enrich_messages(events: DataFrame) -> DataFrame:
 
 def hourly_error_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per plane and UTC hour of its NAV messages: events, errors, mean and worst total error."""
-    errors = enrich_messages(ingest.parse_events(msgs.read_capture(spark, folder)))
+    errors = enrich_messages(parsed_capture(spark, folder))
     hour_start = F.col("time") - F.pmod("time", F.lit(3_600_000))
     return errors.groupBy("planeCode", hour_start.alias("hour_start")).agg(
         F.count("*").alias("n_events"),
@@ -86,7 +90,7 @@ def run_nav_error_batch_job(messages: DataFrame, output_dir: str) -> dict[str, s
     events lacking plane, time, position or velocity, with their message coordinates and the
     names of the missing fields).  Returns the three paths.
     """
-    parsed = ingest.parse_events(msgs.distinct_messages(messages))
+    parsed = ingest.parse_distinct_events(messages)
     paths = {
         "nav_events": f"{output_dir}/nav_events",
         "enriched": f"{output_dir}/enriched",

@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens import session
-from flightlens.operators import ingest, merge
+from flightlens.operators import merge
 from flightlens.operators import navigation as nav
-from flightlens.plans.ingest import ENRICHED_COLUMNS, NAV_ERROR_BATCH_JOB_SQL
-from flightlens.sources import messages
+from flightlens.plans.ingest import ENRICHED_COLUMNS, NAV_ERROR_BATCH_JOB_SQL, parsed_capture
 
 # After all merges the table equals the batch job over every message.
 ENRICHED_EVENTS_MERGE_SQL = NAV_ERROR_BATCH_JOB_SQL
 
 
 def enriched_events_merge(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = ingest.parse_events(messages.read_capture(spark, folder), keep=("arrival_ts",))
-    valid = nav.valid_nav_events(parsed)
+    parsed = parsed_capture(spark, folder, keep=("arrival_ts",))
+    valid = session.materialize(nav.valid_nav_events(parsed))  # every merge reads it
     lo, hi = valid.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
     cut = lo + (hi - lo) / 2
     first = valid.where(F.col("arrival_ts") < cut)

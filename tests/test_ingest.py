@@ -87,3 +87,15 @@ def test_batch_job_quarantines_rejects_with_their_coordinates(spark, tmp_path):
     assert rejects.count() == quality
     assert rejects.where(F.size("missing") == 0).count() == 0
     assert rejects.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).count() == quality
+
+
+def test_message_texts_are_not_shuffled(spark, tmp_path):
+    """A capture in many files is parsed where it is read."""
+    capture = spark.read.parquet(f"{data_dir('odd')}/flight_messages.parquet")
+    capture.repartition(12).write.parquet(str(tmp_path / "flight_messages.parquet"))
+    parsed = plans.parse_events(spark, str(tmp_path))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate", 1)
+    assert "Aggregate" in above and "msg_value" not in above
+    assert "msg_value" in below and "Repartition" not in below
+    assert_same_rows(parsed, data_dir("odd"), plans.PARSE_EVENTS_SQL)
