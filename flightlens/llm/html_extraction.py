@@ -26,14 +26,17 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is no text of the page.
 _HIDDEN = frozenset(
-    "head title script style noscript template textarea select option button iframe object svg math"
+    "head title script style noscript template textarea select option button iframe object svg"
     " canvas audio video".split()
 )
 #: Of these, elements whose content is not markup.
 _RAW = frozenset("script style title textarea iframe".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark"
-    " picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    " picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr"
+    # Formulas are part of their sentence.
+    " math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot"
+    " mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a start tag of the same group closes.
@@ -78,12 +81,20 @@ def leaf_blocks(page: str) -> list[Block]:
         hidden -= sum(tag in _HIDDEN for tag, _ in stack[place:])
         del stack[place:]
 
+    def end_of(tag: str) -> int:
+        close = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
+        return close.start() if close else len(page)
+
     while found := _MARKUP.search(page, at):
         text_until(found.start())
         at = found.end()
         if not found["tag"]:
             continue
         tag = found["tag"].lower()
+        if tag.startswith("annotation"):  # a formula's source text, which no browser shows
+            if not found["end"]:
+                at = end_of(tag)
+            continue
         if tag in _INLINE:
             if tag == "a":
                 links = 0 if found["end"] else 1
@@ -103,11 +114,10 @@ def leaf_blocks(page: str) -> list[Block]:
             pop(len(stack) - 1)
         if tag == "body":
             pop(next((i for i, (t, _) in enumerate(stack) if t == "head"), len(stack)))
-        if tag in _VOID or found["attributes"].endswith("/") and tag in ("svg", "math"):
+        if tag in _VOID or found["attributes"].endswith("/") and tag == "svg":
             continue
         if tag in _RAW:
-            close = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
-            at = close.start() if close else len(page)
+            at = end_of(tag)
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(found["attributes"]))
         stack.append((tag, tuple(part.lower() for part in _NAME_PARTS.findall(names))))
         hidden += tag in _HIDDEN

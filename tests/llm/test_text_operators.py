@@ -273,3 +273,12 @@ def test_word_by_word_ids_equal_the_tokenizer(monkeypatch):
         text = "".join(chosen.choices(parts, k=chosen.randint(1, 12)))
         ids = np.frombuffer(words.ids(text), "<u4").tolist()
         assert ids == encoder.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_formulas_stay_in_their_sentence():
+    formula = (
+        "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>"
+        "<annotation encoding='tex'>x \\eq 2</annotation></semantics></math>"
+    )
+    page = f"<body><p>The value {formula} is small.</p><p>Next</p><svg/><p>Last</p></body>"
+    assert [b.text for b in html_extraction.leaf_blocks(page)] == ["The value x=2 is small.", "Next", "Last"]
