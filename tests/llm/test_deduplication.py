@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from flightlens.llm import line_dedup, near_dedup, similarity
@@ -114,6 +115,22 @@ def test_open_pairs_miss_no_similar_sets(spark, percent):
     assert len(found) < 0.3 * len(sets) ** 2 / 2
 
 
+def test_filed_sets_are_shuffled_once(spark, capsys):
+    """They are several times larger than the texts, so each further shuffle would fill the disks."""
+    table = spark.createDataFrame([(1, 1, [5, 6]), (2, 2, [5, 6])], "node long, component long, elements array<long>")
+    similarity._open_pairs(table.select("node", "component"), lambda nodes: table, 80).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(element#") == 1
+
+
+def test_sets_of_a_very_common_element_meet_in_small_groups():
+    sets = 6 * similarity.BLOCK
+    keys, entry = similarity._group_keys(np.full(sets, 77), np.arange(sets), np.full(sets, sets))
+    groups, sizes = np.unique(keys, return_counts=True)
+    assert len(groups) == 6 * 7 // 2 and sizes.max() < 2.2 * similarity.BLOCK
+    of_set = [set(keys[entry == k]) for k in range(0, sets, sets // 40)]
+    assert all(a & b for a, b in itertools.combinations(of_set, 2))
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(10, 60)] + [(7, 7), (3, 2), (2, 3)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
