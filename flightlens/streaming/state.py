@@ -53,6 +53,17 @@ def _exact(whole: np.ndarray, rounded: np.ndarray) -> np.ndarray:
     return np.where(np.abs(rounded) < 2.0**62, whole.astype(np.float64), rounded)
 
 
+def _in_order(pdf: pd.DataFrame, order: tuple[str, ...]) -> pd.DataFrame:
+    """The rows sorted by ``order``, nulls first; the other columns are looked at for ties alone."""
+    first = pdf[order[0]].to_numpy()
+    if first.dtype == np.int64:
+        places = np.argsort(first, kind="stable")
+        steps = np.diff(first[places])
+        if (steps != 0).all():
+            return pdf if (places[1:] > places[:-1]).all() else pdf.take(places)
+    return pdf.sort_values(list(order), kind="mergesort", na_position="first")
+
+
 def navigation_step(
     pdf: pd.DataFrame, order: tuple[str, ...], last: tuple | None
 ) -> tuple[pd.DataFrame, tuple]:
@@ -60,9 +71,12 @@ def navigation_step(
 
     ``last`` is the plane's state (the fields of ``NAV_STATE_SCHEMA``), or None for a new plane.  The
     events are returned sorted by ``order``, nulls first.
+
+    Most planes have few events in a batch, so the cost of a call counts more than that of a row:
+    columns are computed as arrays, and the table is put together once.
     """
     motion = (*POSITION_FIELDS, *VELOCITY_FIELDS)
-    out = pdf.sort_values(list(order), kind="mergesort", na_position="first")
+    out = _in_order(pdf, order)
     n = len(out)
     t = out["time"].to_numpy(np.int64)
     cur = {f: out[f].to_numpy(np.int64) for f in motion}
@@ -75,6 +89,7 @@ def navigation_step(
     prev_t = np.concatenate([[last[1]], t[:-1]])
     prev = {f: np.concatenate([[last[2 + i]], cur[f][:-1]]) for i, f in enumerate(motion)}
     dt = t - prev_t
+    columns = {c: out[c].array for c in out.columns}
     squares = np.zeros(n)
     for axis, pos, vel in zip(AXES, POSITION_FIELDS, VELOCITY_FIELDS):
         a, b = cur[pos], prev[pos]
@@ -82,19 +97,18 @@ def navigation_step(
         v, w = cur[vel], prev[vel]
         predicted = _exact(dt * (v + w), (t.astype(float) - prev_t) * (v.astype(float) + w)) / 2.0
         err = np.where(paired, moved - predicted, np.nan)
-        out[f"nav_error_{axis}"] = err
+        columns[f"nav_error_{axis}"] = err
         squares = squares + err * err
     total = np.sqrt(squares)
-    out["nav_total_error"] = total
+    columns["nav_total_error"] = total
     history = np.array(recent[-(ROLLING_SAMPLES - 1):], dtype=np.float64)
-    series = pd.Series(np.concatenate([history, total]))
-    rolling = series.rolling(ROLLING_SAMPLES, min_periods=1).max().to_numpy()
-    out[ROLLING_COLUMN] = rolling[len(history):]
+    before = np.concatenate([np.full(ROLLING_SAMPLES - 1 - len(history), np.nan), history, total])
+    columns[ROLLING_COLUMN] = np.fmax.reduce([before[i : i + n] for i in range(ROLLING_SAMPLES)])
     fresh = total[~np.isnan(total)]
     recent = (recent + fresh.tolist())[-ROLLING_SAMPLES:]
-    end = out.iloc[-1]
-    state = (end["id"], int(end["time"]), *[int(end[f]) for f in motion], recent, samples + len(fresh))
-    return out, state
+    last_id = out["id"].iloc[-1]
+    state = (last_id, int(t[-1]), *[int(cur[f][-1]) for f in motion], recent, samples + len(fresh))
+    return pd.DataFrame(columns, index=out.index), state
 
 
 def _navigation_update(order: tuple[str, ...], carry: tuple[str, ...]):

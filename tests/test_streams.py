@@ -4,6 +4,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,3 +252,18 @@ def test_stream_job_queries_run_side_by_side(spark, tmp_path):
         "topic", "kafka_partition", "kafka_offset", "window_start", "nav_max_error_10sec"
     )
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_other_columns_order_a_planes_events_in_ties_alone(monkeypatch):
+    """Sorting by every column costs more than all else that a plane with few events needs."""
+    motion = {c: [0, 0, 0] for c in ("nav_x", "nav_y", "nav_z", "v_y", "v_z")}
+    events = pd.DataFrame({"id": ["b", None, "a"], "time": [3, 1, 2], "v_x": [2, 4, 6], **motion})
+    tied = events.assign(time=[1, 1, 1])
+    errors, after = state.navigation_step(tied, ("time", "id"), None)
+    assert errors["v_x"].tolist() == [4, 6, 2] and after[0] == "b"
+
+    monkeypatch.delattr(pd.DataFrame, "sort_values")
+    errors, after = state.navigation_step(events, ("time", "id"), None)
+    assert errors["time"].tolist() == [1, 2, 3] and after[:2] == ("b", 3)
+    assert errors["nav_total_error"].tolist()[1:] == [5.0, 4.0]
+    assert errors[state.ROLLING_COLUMN].tolist()[1:] == [5.0, 5.0]
