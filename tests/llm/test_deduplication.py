@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightlens.llm import line_dedup, near_dedup, similarity
@@ -122,6 +123,19 @@ def test_filed_sets_are_shuffled_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning(element#") == 1
 
 
+def test_similar_sets_are_paired_once():
+    """They share many elements, so naming them at each would multiply the pairs."""
+    rng = np.random.default_rng(8)
+    shared = rng.integers(2**62, size=90)
+    sets = [np.append(shared, rng.integers(2**62, size=own)) for own in range(12)]
+    table = pa.record_batch({"node": range(12), "component": range(12), "elements": sets})
+    entries = similarity._first_elements(80, np.full(similarity.SLOTS, 12, np.int32))(iter([table]))
+    entries = pa.Table.from_batches(entries).sort_by("element")
+    pairs = [p for b in similarity._pairs_in_groups(entries, 80) for p in zip(*b.to_pydict().values(), strict=True)]
+    assert set(pairs) == set(itertools.combinations(range(12), 2))
+    assert len(pairs) < 4 * 66
+
+
 def test_sets_of_a_very_common_element_meet_in_small_groups():
     sets = 6 * similarity.BLOCK
     keys, entry = similarity._group_keys(np.full(sets, 77), np.arange(sets), np.full(sets, sets))
