@@ -233,7 +233,8 @@ WHERE type = 'NAV' AND ({" OR ".join(f"{c} IS NULL" for c in nav.MOTION_FIELDS)}
 
 
 def _samples_sql(axis: str) -> str:
-    return f"""SELECT planeCode, '{axis}' AS axis, CAST(dt AS DOUBLE) AS dt, move_{axis} AS move, u_{axis} AS u
+    return f"""SELECT planeCode, '{axis}' AS axis, CAST(dt AS DOUBLE) AS dt, u_{axis} AS u,
+    move_{axis} - CAST(dt AS DOUBLE) * u_{axis} AS error
   FROM steps WHERE dt > 0 AND total <= {calibration.LARGEST_ERROR}"""
 
 
@@ -242,6 +243,7 @@ _STEPS_SQL = ", ".join(
     for a in "xyz"
 )
 
+# Fitted to the errors: moves are so much larger that their sums would round the small differences away.
 VELOCITY_CALIBRATION_SQL = f"""
 WITH steps AS (
   SELECT planeCode, time - lag(time) OVER w AS dt, {_total_sql("w")} AS total, {_STEPS_SQL}
@@ -250,18 +252,18 @@ WITH steps AS (
 samples AS ({" UNION ALL ".join(_samples_sql(a) for a in "xyz")}),
 means AS (
   SELECT *, sum(dt * dt * u) OVER g / sum(dt * dt) OVER g AS mean_u,
-    sum(dt * move) OVER g / sum(dt * dt) OVER g AS mean_v
+    sum(dt * error) OVER g / sum(dt * dt) OVER g AS shift
   FROM samples WINDOW g AS (PARTITION BY planeCode, axis)
 ),
 fits AS (
-  SELECT planeCode, axis, any_value(mean_u) AS mean_u, any_value(mean_v) AS mean_v,
+  SELECT planeCode, axis, any_value(mean_u) AS mean_u, any_value(shift) AS shift,
     CASE WHEN count(*) >= 3 AND min(u) < max(u) THEN
-      sum(dt * (u - mean_u) * (move - dt * mean_v)) / sum(pow(dt * (u - mean_u), 2)) END AS scale
+      sum(dt * (u - mean_u) * (error - dt * shift)) / sum(pow(dt * (u - mean_u), 2)) END AS slope
   FROM means GROUP BY planeCode, axis
 )
-SELECT planeCode, axis, count(*) AS n_samples, any_value(scale) AS scale,
-  any_value(f.mean_v - scale * f.mean_u) AS drift,
-  sqrt(avg(pow(move - dt * u, 2))) AS rms_before,
-  sqrt(avg(pow(move - dt * (scale * (u - f.mean_u) + f.mean_v), 2))) AS rms_after
+SELECT planeCode, axis, count(*) AS n_samples, 1 + any_value(slope) AS scale,
+  any_value(f.shift - slope * f.mean_u) AS drift,
+  sqrt(avg(pow(error, 2))) AS rms_before,
+  sqrt(avg(pow(error - dt * (slope * (u - f.mean_u) + f.shift), 2))) AS rms_after
 FROM samples JOIN fits f USING (planeCode, axis) GROUP BY planeCode, axis
 """
