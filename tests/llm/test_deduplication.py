@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flightlens.llm import line_dedup, near_dedup, similarity
 from flightlens.llm.components import connected_components
@@ -89,6 +90,54 @@ def test_lines_equal_brute_force(spark):
     assert line_dedup.without_repeated_lines(df.where("false")).count() == 0
 
 
+def test_lines_of_groups_too_large_for_a_task(spark, monkeypatch):
+    lines = made_texts(11, (30, 30, 40), 14, 7)
+    df = spark.createDataFrame([(i, t, "", 1) for i, t in enumerate(lines)], COLUMNS)
+    found = []
+    for limit in (similarity.GROUP_SETS, 1):
+        monkeypatch.setattr(similarity, "GROUP_SETS", limit)
+        found.append({(r.doc_id, *r.lines) for r in line_dedup.repeated_lines(df).collect()})
+    sets = {i: {t[k : k + 8] for k in range(len(t) - 7)} for i, t in enumerate(lines)}
+    want = groups(sets, lambda a, b: 100 * len(a & b) >= 80 * len(a | b))
+    assert found == [{(i, 0) for i in want if want[i] != i}] * 2
+
+
+def test_similar_sets_around_another_one(spark):
+    """The set that its bucket's others are compared with first is like none of them."""
+    alike = list(range(20))
+    sets = spark.createDataFrame([(1, alike), (2, [77, *alike[:9]]), (3, alike[1:])], "node long, elements array<long>")
+    buckets = spark.createDataFrame([(5, 1, 3), (5, 2, 9), (5, 3, 3)], "bucket long, node long, weight long")
+    found = similarity.similar_components(
+        buckets,
+        80,
+        confirmed=lambda pairs: similarity.similar_sets(pairs, sets, 80),
+        sets_of=lambda nodes: sets.join(nodes, "node"),
+        size=F.size("elements"),
+    )
+    assert [tuple(r) for r in found.collect()] == [(3, 1)]
+
+
+def test_links_of_a_group_are_fewer_than_its_sets():
+    """Pairs grow with the square of a family, so only links that join its components come back."""
+    rng = random.Random(4)
+    base = rng.sample(range(2**62), 200)
+    sets = {k: set(base[rng.randint(0, 25) : 200 - rng.randint(0, 25)]) | {k + 1} for k in range(60)}
+    sets |= {k: set(rng.sample(base, 120)) for k in range(60, 80)}
+    rows = {"group": [1] * 50 + [2] * 30, "node": list(sets), "component": list(sets)}
+    batch = pa.record_batch(rows | {"elements": [list(s) for s in sets.values()]})
+    parts = [batch.slice(0, 20), batch.slice(20, 45), batch.slice(65)]  # groups go on over batches
+    links = pa.Table.from_batches(similarity._links_in_groups(80, iter)(iter(parts))).to_pylist()
+    alike = {key: set() for key in sets}
+    for link in links:
+        alike[link["a"]].add((link["a"], link["b"]))
+        alike[link["b"]].add((link["a"], link["b"]))
+    want = {}
+    for keys in (range(50), range(50, 80)):
+        want |= groups({k: sets[k] for k in keys}, lambda a, b: 100 * len(a & b) >= 80 * len(a | b))
+    assert groups(alike, lambda a, b: bool(a & b)) == want
+    assert len(links) == len(sets) - len(set(want.values()))
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_open_pairs_miss_no_similar_sets(spark, percent):
     """A large family just below the threshold, pairs around it, sizes from one up, and copies."""
